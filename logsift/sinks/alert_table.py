@@ -1,0 +1,73 @@
+"""A current alert table kept by merging re-emitted alerts on their key.
+
+Each micro-batch produces a new version of the table, ``version=N``, from the
+newest earlier version and the batch: a new key is inserted, an existing key
+keeps the row with the larger count.  The merge is a max, so applying a batch
+twice changes nothing, and a replayed batch id rewrites its own version; a
+reader takes the newest version.  On a table format with ``MERGE INTO`` the
+same rule is one statement (see ``MERGE_SQL``).
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
+
+from logsift.sinks.batch_log import final_per_key
+
+VERSION_COLUMN = "version"
+
+# The merge rule for a table format that supports MERGE INTO.
+MERGE_SQL = """
+MERGE INTO {table} AS t
+USING {batch} AS s
+ON t.window_start = s.window_start AND t.url = s.url AND t.ip = s.ip
+WHEN MATCHED AND s.error_count > t.error_count THEN UPDATE SET *
+WHEN NOT MATCHED THEN INSERT *
+"""
+
+
+def _versions(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
+def current_version(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
+    """The newest version (older than ``before`` if given), or None for an empty table."""
+    versions = _versions(spark, path)
+    if versions is None:
+        return None
+    candidates = versions if before is None else versions.where(F.col(VERSION_COLUMN) < before)
+    newest = candidates.agg(F.max(VERSION_COLUMN)).first()[0]
+    if newest is None:
+        return None
+    return versions.where(F.col(VERSION_COLUMN) == F.lit(newest)).drop(VERSION_COLUMN)
+
+
+class AlertTableMerge:
+    """``foreachBatch`` writer that merges each batch into the table at ``path``."""
+
+    def __init__(self, path: str, keys: Sequence[str], order: str = "error_count") -> None:
+        self.path = path
+        self.keys = list(keys)
+        self.order = order
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
+        spark = batch.sparkSession
+        previous = current_version(spark, self.path, before=batch_id)
+        combined = batch if previous is None else previous.unionByName(batch)
+        merged = final_per_key(combined, self.keys, self.order).select(*batch.columns)
+        merged.write.mode("overwrite").parquet(f"{self.path}/{VERSION_COLUMN}={batch_id}")
+
+
+def read_alert_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The table as of its newest version; empty with ``schema`` before the first merge."""
+    current = current_version(spark, path)
+    return current if current is not None else spark.createDataFrame([], schema)
