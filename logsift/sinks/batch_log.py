@@ -32,8 +32,9 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 class BatchLog:
     """``foreachBatch`` writer: the batch's rows to ``path`` and its text lines to ``text_path``.
 
-    Empty batches are skipped.  ``echo`` prints up to that many text lines of
-    each batch on the driver, like a console alert feed.
+    Empty batches are skipped unless ``skip_empty`` is off (a complete-mode
+    result is written even when it is empty).  ``echo`` prints up to that many
+    values of ``text_column`` per batch on the driver, like a console feed.
     """
 
     def __init__(

@@ -106,13 +106,21 @@ def read_kafka(
 
 
 def read_landed_records(
-    spark: SparkSession, path: str, streaming: bool = False, max_files: int | None = None
+    spark: SparkSession,
+    path: str,
+    streaming: bool = False,
+    max_files: int | None = None,
+    file_glob: str | None = None,
 ) -> DataFrame:
-    """A landed copy of the topic in Kafka's record schema, as a table or a stream."""
-    if not streaming:
-        return spark.read.schema(KAFKA_SCHEMA).parquet(path)
-    reader = spark.readStream.schema(KAFKA_SCHEMA)
-    if max_files:
+    """A landed copy of the topic in Kafka's record schema, as a table or a stream.
+
+    A stream reads a folder; ``file_glob`` limits it to matching file names.
+    """
+    reader = spark.readStream if streaming else spark.read
+    reader = reader.schema(KAFKA_SCHEMA)
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
+    if streaming and max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(path)
 
