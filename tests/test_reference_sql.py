@@ -1,0 +1,31 @@
+"""Each batch job against its reference SQL over the landed tables (whole tables)."""
+
+from __future__ import annotations
+
+import pytest
+
+import logsift.plans.access as access
+import logsift.plans.access_sql as sql
+import logsift.plans.feeds as feeds
+import logsift.plans.kafka as kafka
+from compare import data_dir, diff, duckdb_rows, spark_rows
+
+JOBS = {name: (getattr(access, name), text) for name, text in sql.ACCESS_SQL.items()}
+JOBS.update({
+    "archive_replay": (feeds.archive_replay, sql.ARCHIVED_LINES_SQL),
+    "publish_lines_to_kafka": (feeds.publish_lines_to_kafka, sql.PUBLISHED_RECORDS_SQL),
+    "socket_error_count": (feeds.socket_error_count, sql.SOCKET_ERROR_COUNT_SQL),
+    "kafka_connection_options": (kafka.kafka_connection_options, sql.CONNECTION_OPTIONS_SQL),
+})
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name", sorted(JOBS))
+def test_job_matches_sql(spark, name, scale):
+    job, text = JOBS[name]
+    tables = data_dir(scale)
+    df = job(spark, tables)
+    names, expected = duckdb_rows(text, tables)
+    assert df.columns == names
+    actual = spark_rows(df)
+    assert actual == expected, diff(expected, actual)
