@@ -1,11 +1,14 @@
 """Native column expressions that turn log text into typed request fields.
 
 The combined-format parser evaluates its regex once per line: a single
-``regexp_replace`` packs the eight groups into one string whose layout is fixed
-by the groups' own character classes (ip, method, url, status and size hold no
-space; the time holds no "]"; referer and agent hold no double quote), and cheap
-``split``/``substring_index`` calls unpack it.  A line that does not match comes
-back unchanged, which is how ``parsed`` is told apart without a second regex.
+``regexp_replace`` rewrites the matched part of the line as
+``ip method url status size time]referer"agent"`` and leaves any trailing text
+after it.  The layout is unambiguous because of the groups' own character
+classes (ip, method, url, status and size hold no space, the time holds no "]",
+referer and agent hold no double quote), so three cheap ``split`` calls unpack
+it.  A line that does not match comes back unchanged (a match never does: the
+packed text differs from the line right after the ip), which is how ``parsed``
+is told apart without a second regex.
 """
 
 from __future__ import annotations
@@ -15,8 +18,8 @@ from pyspark.sql import functions as F
 
 from logsift.functions.patterns import COMBINED, GET_STATUS, LOG_TIME_FORMAT
 
-# Replacement that packs the groups as "ip method url status size time]referer"agent".
-_PACKED_LAYOUT = '$1 $3 $4 $5 $6 $2]$7"$8'
+# Replacement that packs the groups as ip method url status size time]referer"agent".
+_PACKED_LAYOUT = '$1 $3 $4 $5 $6 $2]$7"$8"'
 
 REQUEST_FIELDS = (
     "ip",
@@ -52,7 +55,7 @@ def get_status(line: Column | str) -> Column:
 
 def packed_request(line: Column | str) -> Column:
     """One regex pass over the line; equals the line itself when it does not parse."""
-    return F.regexp_replace(_col(line), COMBINED + "(?s:.*)", _PACKED_LAYOUT)
+    return F.regexp_replace(_col(line), COMBINED, _PACKED_LAYOUT)
 
 
 def request_columns(line: Column | str, packed: Column | str) -> dict[str, Column]:
@@ -64,9 +67,9 @@ def request_columns(line: Column | str, packed: Column | str) -> dict[str, Colum
     """
     line, packed = _col(line), _col(packed)
     parsed = F.coalesce(packed != line, F.lit(False))
-    parts = F.split(packed, " ", 6)
-    tail = parts.getItem(5)  # time]referer"agent
-    after_time = F.substr(tail, F.instr(tail, "]") + 1)
+    parts = F.split(packed, " ", 6)  # ip, method, url, status, size, rest
+    time_rest = F.split(parts.getItem(5), "]", 2)  # time, referer"agent"trailing text
+    quoted = F.split(time_rest.getItem(1), '"', 3)  # referer, agent, trailing text
     size_token = parts.getItem(4)
 
     def when_parsed(c: Column) -> Column:
@@ -75,7 +78,7 @@ def request_columns(line: Column | str, packed: Column | str) -> dict[str, Colum
     return {
         "ip": when_parsed(parts.getItem(0)),
         "event_time": when_parsed(
-            F.try_to_timestamp(F.substring_index(tail, "]", 1), F.lit(LOG_TIME_FORMAT))
+            F.try_to_timestamp(time_rest.getItem(0), F.lit(LOG_TIME_FORMAT))
         ),
         "method": when_parsed(parts.getItem(1)),
         "url": when_parsed(parts.getItem(2)),
@@ -83,7 +86,7 @@ def request_columns(line: Column | str, packed: Column | str) -> dict[str, Colum
         "size": when_parsed(
             F.when(size_token.rlike("^[0-9]+$"), size_token.try_cast("bigint"))
         ),
-        "referer": when_parsed(F.substring_index(after_time, '"', 1)),
-        "user_agent": when_parsed(F.substr(after_time, F.instr(after_time, '"') + 1)),
+        "referer": when_parsed(quoted.getItem(0)),
+        "user_agent": when_parsed(quoted.getItem(1)),
         "parsed": parsed,
     }

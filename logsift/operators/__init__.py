@@ -17,6 +17,7 @@ from logsift.operators.requests import (
     errors,
     expand_repeats,
     normalize_repeats,
+    parse_errors,
     parse_requests,
     request_triples,
     unparsed,
@@ -33,6 +34,7 @@ __all__ = [
     "expand_repeats",
     "normalize_repeats",
     "over_threshold",
+    "parse_errors",
     "parse_quality",
     "parse_requests",
     "request_triples",

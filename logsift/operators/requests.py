@@ -6,9 +6,9 @@ expressions, and they work the same on batch and streaming DataFrames.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logsift.functions import (
@@ -52,20 +52,49 @@ def parse_requests(
     mode: str = EXACT,
     keep_prefix: bool = True,
     keep: Sequence[str] = (),
+    where: Callable[[dict[str, Column]], Column] | None = None,
+    fields: Sequence[str] | None = None,
 ) -> DataFrame:
     """Parse access-log lines into request records.
 
-    Output: the ``keep`` columns, then ip, event_time, method, url, status, size,
-    referer, user_agent, parsed, weight and wrapper.  Unparsed rows keep their
-    weight and have NULL request fields.  A NULL line is an unparsed line.
+    Output: the ``keep`` columns, then the request ``fields`` (all of ip,
+    event_time, method, url, status, size, referer, user_agent and parsed by
+    default), weight and wrapper.  Unparsed rows keep their weight and have
+    NULL request fields.  A NULL line is an unparsed line.
+
+    ``where`` selects rows by a condition on the fields (a function of the
+    field columns).  It is applied inside a one-row generator rather than as a
+    filter on top: Catalyst would push such a filter below the parsing
+    projection and evaluate the regex once per predicate, whereas here the
+    line is parsed once and only the requested ``fields`` of selected rows
+    are built.
     """
     read = normalize_repeats(lines, value, mode, keep_prefix, out="_line")
     packed = read.select(*keep, "_line", "weight", "wrapper",
                          packed_request("_line").alias("_packed"))
-    fields = request_columns("_line", "_packed")
-    return packed.select(
-        *keep, *[fields[name].alias(name) for name in REQUEST_FIELDS], "weight", "wrapper"
-    )
+    columns = request_columns("_line", "_packed")
+    names = [n for n in REQUEST_FIELDS if fields is None or n in fields or n == "parsed"]
+    if where is None:
+        return packed.select(*keep, *[columns[n].alias(n) for n in names], "weight", "wrapper")
+    row = F.struct(*[columns[n].alias(n) for n in names])
+    selected = packed.select(*keep, "weight", "wrapper",
+                             F.inline(F.when(where(columns), F.array(row))))
+    return selected.select(*keep, *names, "weight", "wrapper")
+
+
+def parse_errors(
+    lines: DataFrame,
+    value: str = "value",
+    mode: str = EXACT,
+    keep_prefix: bool = True,
+    keep: Sequence[str] = (),
+    min_status: int = 400,
+    fields: Sequence[str] | None = None,
+) -> DataFrame:
+    """Parsed requests whose status is ``min_status`` or above, parsed in one pass."""
+    return parse_requests(lines, value, mode, keep_prefix, keep,
+                          where=lambda f: f["parsed"] & (f["status"] >= min_status),
+                          fields=fields)
 
 
 def with_get_status(lines: DataFrame, value: str = "value") -> DataFrame:

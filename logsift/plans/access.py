@@ -15,14 +15,13 @@ from logsift.functions import EXACT, LEGACY, combined_line, get_status, short_li
 from logsift.operators import (
     error_bursts as bursts,
     error_frequency,
-    errors,
     expand_repeats as fan_out,
     normalize_repeats,
     over_threshold,
+    parse_errors,
     parse_quality,
     parse_requests,
     request_triples as triples,
-    unparsed,
     weighted_error_total as weighted_totals,
     window_counts as counts,
 )
@@ -52,6 +51,11 @@ def _requests(spark: SparkSession, tables_dir: str, mode: str = EXACT) -> DataFr
     return parse_requests(access_lines(spark, tables_dir), "value", mode, keep=KEY)
 
 
+def _errors(spark: SparkSession, tables_dir: str, mode: str = EXACT,
+            fields: tuple[str, ...] = ("ip", "event_time", "url", "status")) -> DataFrame:
+    return parse_errors(access_lines(spark, tables_dir), "value", mode, keep=KEY, fields=fields)
+
+
 def parse_access_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every line as a request record with its weight and parsed flag, written to a table."""
     records = _requests(spark, tables_dir).select(*KEY, *REQUEST_COLUMNS)
@@ -94,15 +98,15 @@ def request_triples(spark: SparkSession, tables_dir: str) -> DataFrame:
 def unparsed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines the parser rejects, written to a quarantine table."""
     lines = access_lines(spark, tables_dir)
-    rejected = unparsed(parse_requests(lines, "value", keep=(*KEY, "value")))
+    rejected = parse_requests(lines, "value", keep=(*KEY, "value"),
+                              where=lambda f: ~f["parsed"], fields=())
     return write_table(rejected.select(*KEY, "value"), f"{run_dir(spark, 'quarantine')}/lines")
 
 
 def error_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parsed requests with status >= 400, with their weights."""
-    return errors(_requests(spark, tables_dir)).select(
-        *KEY, "ip", "event_time", "method", "url", "status", "weight"
-    )
+    fields = ("ip", "event_time", "method", "url", "status")
+    return _errors(spark, tables_dir, fields=fields).select(*KEY, *fields, "weight")
 
 
 def error_total(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -112,16 +116,16 @@ def error_total(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def weighted_error_total(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parsed error lines and the requests they stand for."""
-    return weighted_totals(_requests(spark, tables_dir))
+    return weighted_totals(_errors(spark, tables_dir, fields=("status",)))
 
 
 def window_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Error weight per 5-second window of request time, url and ip."""
-    return counts(errors(_requests(spark, tables_dir))).select(*WINDOW_COUNT_COLUMNS)
+    return counts(_errors(spark, tables_dir)).select(*WINDOW_COUNT_COLUMNS)
 
 
 def _alerts(spark: SparkSession, tables_dir: str, threshold: int, mode: str) -> DataFrame:
-    return alerts(errors(_requests(spark, tables_dir, mode)), threshold)
+    return alerts(_errors(spark, tables_dir, mode), threshold)
 
 
 def _write_alerts(spark: SparkSession, rows: DataFrame, job: str) -> DataFrame:
@@ -149,17 +153,19 @@ def error_alerts_readme_threshold(spark: SparkSession, tables_dir: str) -> DataF
 
 def ip_window_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clients with more than one error across all URLs in a 5-second window."""
-    per_ip = counts(errors(_requests(spark, tables_dir)), keys=("ip",))
+    per_ip = counts(_errors(spark, tables_dir), keys=("ip",))
     return over_threshold(per_ip, 1).select("window_start", "window_end", "ip", "error_count")
 
 
 def error_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """More than five errors per (url, ip) within seconds s-4..s, for each error second s."""
-    return bursts(errors(_requests(spark, tables_dir)))
+    return bursts(_errors(spark, tables_dir))
 
 
 def _frequency(spark: SparkSession, tables_dir: str, keys: tuple[str, ...]) -> DataFrame:
-    return error_frequency(_requests(spark, tables_dir), keys).select(*frequency_columns(keys))
+    requests = parse_requests(access_lines(spark, tables_dir), "value", keep=KEY,
+                              where=lambda f: f["parsed"], fields=(*keys, "status"))
+    return error_frequency(requests, keys).select(*frequency_columns(keys))
 
 
 def error_frequency_ip(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -183,7 +189,8 @@ def parse_quality_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _timed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _requests(spark, tables_dir).where(F.col("parsed") & F.col("event_time").isNotNull())
+    return parse_requests(access_lines(spark, tables_dir), "value", keep=KEY,
+                          where=lambda f: f["parsed"] & f["event_time"].isNotNull())
 
 
 def render_combined_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logsift.functions import EXACT, LEGACY
-from logsift.operators import errors, over_threshold, parse_requests, unparsed, window_counts
+from logsift.operators import over_threshold, parse_requests, window_counts
 from logsift.plans.pipelines import (
     ALERT_COLUMNS,
     ALERT_KEYS,
@@ -20,6 +20,7 @@ from logsift.plans.pipelines import (
     frequency_columns,
     log_lines,
     record_alerts,
+    record_errors,
     record_requests,
     stamp,
 )
@@ -76,7 +77,8 @@ def parse_kafka_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 def kafka_unparsed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records of the log topic that give no request, written to a quarantine table."""
     lines = log_lines(records(spark, tables_dir))
-    rejected = unparsed(parse_requests(lines, "line", keep=(*RECORD_KEY, "line")))
+    rejected = parse_requests(lines, "line", keep=(*RECORD_KEY, "line"),
+                              where=lambda f: ~f["parsed"], fields=())
     out = rejected.select(*RECORD_KEY, "line", F.col("line").isNull().alias("tombstone"))
     return write_table(out, f"{run_dir(spark, 'kafka_quarantine')}/records")
 
@@ -88,7 +90,7 @@ def kafka_event_time_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def arrival_time_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The alert rule on processing time, as one batch: one arrival window for all rows."""
-    errs = stamp(errors(record_requests(records(spark, tables_dir))))
+    errs = stamp(record_errors(records(spark, tables_dir)))
     counts = window_counts(errs, time_col="arrival_time")
     return over_threshold(counts, 1).select("url", "ip", "error_count")
 

@@ -15,8 +15,8 @@ from logsift.functions import EXACT
 from logsift.operators import (
     DEFAULT_KEYS,
     error_total,
-    errors,
     over_threshold,
+    parse_errors,
     parse_requests,
     window_counts,
     with_alert_line,
@@ -36,7 +36,7 @@ def error_requests(
     keep_prefix: bool = True,
 ) -> DataFrame:
     """Parsed requests with status >= 400 and their weights."""
-    return errors(parse_requests(lines, value, mode, keep_prefix, keep))
+    return parse_errors(lines, value, mode, keep_prefix, keep)
 
 
 def error_windows(
@@ -82,10 +82,16 @@ def record_requests(records: DataFrame, mode: str = EXACT, topic: str = LOG_TOPI
                           keep=("partition", "offset", "record_time"))
 
 
+def record_errors(records: DataFrame, mode: str = EXACT, topic: str = LOG_TOPIC) -> DataFrame:
+    """Parsed requests with status >= 400 from the log topic, with their record time."""
+    return parse_errors(log_lines(records, topic), "line", mode,
+                        keep=("partition", "offset", "record_time"))
+
+
 def record_alerts(records: DataFrame, threshold: int = 1, mode: str = EXACT,
                   time_col: str = "record_time", topic: str = LOG_TOPIC) -> DataFrame:
     """Alerts on the log topic; windows on arrival (record) time by default."""
-    return alerts(errors(record_requests(records, mode, topic)), threshold, time_col)
+    return alerts(record_errors(records, mode, topic), threshold, time_col)
 
 
 def get_error_count(lines: DataFrame, value: str = "value") -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from logsift.functions import EXACT
-from logsift.operators import error_frequency
+from logsift.operators import error_frequency, parse_requests
 from logsift.plans.pipelines import (
     ALERT_COLUMNS,
     WINDOW_COUNT_COLUMNS,
@@ -27,9 +27,8 @@ from logsift.plans.pipelines import (
     frequency_columns,
     get_error_count,
     line_alerts,
-    record_alerts,
-    record_requests,
     log_lines,
+    record_alerts,
 )
 from logsift.sinks import AlertTableMerge, BatchLog, start_console, start_publish, to_kafka_records
 from logsift.sinks.outputs import start_text_archive
@@ -153,7 +152,9 @@ def start_record_frequency(
     available_now: bool = False,
 ) -> StreamingQuery:
     """Running requests, errors and error rate per key; complete output each trigger."""
-    rates = error_frequency(record_requests(records), keys).select(*frequency_columns(keys))
+    requests = parse_requests(log_lines(records), "line", where=lambda f: f["parsed"],
+                              fields=(*keys, "status"))
+    rates = error_frequency(requests, keys).select(*frequency_columns(keys))
     writer = BatchLog(out_dir, skip_empty=False)
     return start_batches(rates, writer, checkpoint, "complete", available_now)
 
