@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the access-log jobs in ``logsift.plans.access``.
+"""The access-log jobs of ``logsift.plans.access`` restated as SQL (DuckDB dialect).
 
 Each statement reads a view ``access_lines`` and states, from the regular
 expressions alone, what its job returns; tests run both and compare the rows.
@@ -225,7 +225,7 @@ SELECT profile, map_from_entries(list_filter([
 ], lambda e: e.value IS NOT NULL)) AS options
 FROM broker_profiles"""
 
-# Query name -> reference SQL over the view access_lines.
+# Query name -> SQL of its expected result.
 ACCESS_SQL = {
     "parse_access_log": PARSE_ACCESS_LOG_SQL,
     "normalize_repeat_lines": NORMALIZE_REPEAT_LINES_SQL,

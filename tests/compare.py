@@ -1,4 +1,4 @@
-"""Run a job and its reference SQL over the same tables and compare the rows as multisets."""
+"""Run a job and its SQL statement over the same tables and compare the rows as multisets."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Each batch job against its reference SQL over the landed tables (whole tables)."""
+"""Each batch job against its SQL statement over the landed tables (whole tables)."""
 
 from __future__ import annotations
 
