@@ -35,7 +35,7 @@ from logsift.plans.pipelines import (
 from logsift.session import run_dir, use_utc
 from logsift.sinks import write_table
 from logsift.sinks.outputs import LINE_SEP
-from logsift.sources import read_table
+from logsift.sources import read_table, spread
 
 KEY = ("file_name", "line_no")
 REQUEST_COLUMNS = ("ip", "event_time", "method", "url", "status", "size", "referer",
@@ -44,7 +44,7 @@ REQUEST_COLUMNS = ("ip", "event_time", "method", "url", "status", "size", "refer
 
 def access_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
-    return read_table(spark, tables_dir, "access_lines")
+    return spread(read_table(spark, tables_dir, "access_lines"))
 
 
 def _requests(spark: SparkSession, tables_dir: str, mode: str = EXACT) -> DataFrame:

@@ -26,7 +26,13 @@ from logsift.plans.pipelines import (
 )
 from logsift.session import run_dir, use_utc
 from logsift.sinks import final_per_key, latest_batch, read_batches, write_table
-from logsift.sources import connection_options, profile_options, read_landed_records, read_table
+from logsift.sources import (
+    connection_options,
+    profile_options,
+    read_landed_records,
+    read_table,
+    spread,
+)
 from logsift.sources.kafka import redacted
 from logsift.sources.files import LINE_SEP
 from logsift.streaming.jobs import start_record_alerts, start_record_archive, start_record_frequency
@@ -43,7 +49,7 @@ def _records_path(tables_dir: str) -> str:
 
 def records(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
-    return read_landed_records(spark, _records_path(tables_dir))
+    return spread(read_landed_records(spark, _records_path(tables_dir)))
 
 
 def record_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Where lines come from: log files, landed tables, the Kafka log topic, a TCP feed."""
 
-from logsift.sources.files import LINE_SEP, read_log_files, read_table
+from logsift.sources.files import LINE_SEP, read_log_files, read_table, spread
 from logsift.sources.kafka import (
     KAFKA_SCHEMA,
     LOG_TOPIC,
@@ -29,5 +29,6 @@ __all__ = [
     "read_socket_lines",
     "read_table",
     "redacted",
+    "spread",
     "topic_records",
 ]

@@ -15,6 +15,21 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give a batch scan at least one partition per core before CPU-heavy parsing.
+
+    A scan of a large table already has many splits and passes unchanged; a
+    table stored as one Parquet row group would otherwise be parsed by a single
+    task, so it is dealt round-robin over the cluster's cores first.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def read_log_files(
     spark: SparkSession,
     path: str,
