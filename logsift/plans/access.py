@@ -183,6 +183,22 @@ def error_frequency_ip_url(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _frequency(spark, tables_dir, ("ip", "url"))
 
 
+def error_rate_per_server_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests, errors and error rate per server (the log file's folder) and hour of request time.
+
+    Only parsed lines with a usable time count; repeat weights apply.
+    """
+    requests = parse_requests(access_lines(spark, tables_dir), "value", keep=("file_name",),
+                              where=lambda f: f["parsed"] & f["event_time"].isNotNull(),
+                              fields=("event_time", "status"))
+    keyed = requests.select(
+        F.try_element_at(F.split("file_name", "/"), F.lit(-2)).alias("server"),
+        F.date_trunc("hour", "event_time").alias("hour"),
+        "parsed", "status", "weight",
+    )
+    return error_frequency(keyed, ("server", "hour")).select(*frequency_columns(("server", "hour")))
+
+
 def parse_quality_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per log file: lines, parsed, wrappers, parsed without a time, requests."""
     return parse_quality(_requests(spark, tables_dir))
@@ -214,6 +230,7 @@ __all__ = [
     "error_frequency_ip_url",
     "error_frequency_url",
     "error_requests",
+    "error_rate_per_server_hour",
     "error_total",
     "expand_repeats",
     "expand_repeats_legacy",

@@ -154,6 +154,14 @@ ERROR_FREQUENCY_IP_SQL = _frequency("ip")
 ERROR_FREQUENCY_URL_SQL = _frequency("url")
 ERROR_FREQUENCY_IP_URL_SQL = _frequency("ip, url")
 
+ERROR_RATE_PER_SERVER_HOUR_SQL = f"""WITH {_REQUESTS}
+SELECT string_split(file_name, '/')[-2] AS server, date_trunc('hour', event_time) AS hour,
+       CAST(sum(weight) AS BIGINT) AS requests,
+       CAST(sum(CASE WHEN status >= 400 THEN weight ELSE 0 END) AS BIGINT) AS errors,
+       sum(CASE WHEN status >= 400 THEN weight ELSE 0 END) / sum(weight) AS error_rate
+FROM requests WHERE parsed AND event_time IS NOT NULL
+GROUP BY server, hour"""
+
 PARSE_QUALITY_PER_FILE_SQL = f"""WITH {_REQUESTS}
 SELECT file_name, CAST(count(*) AS BIGINT) AS lines,
        CAST(count(*) FILTER (WHERE parsed) AS BIGINT) AS parsed,
@@ -248,6 +256,7 @@ ACCESS_SQL = {
     "error_frequency_url": ERROR_FREQUENCY_URL_SQL,
     "error_frequency_ip_url": ERROR_FREQUENCY_IP_URL_SQL,
     "parse_quality_per_file": PARSE_QUALITY_PER_FILE_SQL,
+    "error_rate_per_server_hour": ERROR_RATE_PER_SERVER_HOUR_SQL,
     "render_combined_lines": RENDER_COMBINED_LINES_SQL,
     "render_short_lines": RENDER_SHORT_LINES_SQL,
 }
