@@ -52,10 +52,12 @@ class BatchLog:
         self.skip_empty = skip_empty
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        if self.skip_empty and batch.isEmpty():
-            return
+        # Cache first: the emptiness test, the writes and the echo then share one
+        # evaluation of the micro-batch instead of re-running its plan each time.
         batch = batch.persist()
         try:
+            if self.skip_empty and batch.isEmpty():
+                return
             _write_batch(batch, self.path, batch_id)
             if self.text_path:
                 (batch.select(self.text_column).write.mode("overwrite")

@@ -153,3 +153,39 @@ def test_log_files_keep_carriage_returns_and_blank_lines(spark, tmp_path):
     got = [r["value"] for r in read_log_files(spark, logs).collect()]
     assert sorted(got) == sorted(lines)
     assert read_log_files(spark, logs).where(F.col("file_name").endswith("access-0000.log")).count() == 5
+
+
+def test_error_count_survives_restart(spark, tmp_path):
+    from logsift.sinks import latest_batch
+    from logsift.streaming import start_file_error_count
+
+    logs = str(tmp_path / "logs")
+    os.makedirs(logs)
+    work = run_dir(spark, "count_restart")
+    get = '10.0.0.1 - - [02/Mar/2026:00:00:01 +0000] "GET /a HTTP/1.1" {} 5 "-" "ua"'
+    _write(logs, 0, [get.format(500), get.format(200), get.format(404)])
+    start_file_error_count(spark, logs, f"{work}/out", f"{work}/ck", max_files=1,
+                           available_now=True, echo=0).awaitTermination()
+    assert latest_batch(spark, f"{work}/out").first()["error_count"] == 2
+    _write(logs, 1, [get.format(503), "junk"])
+    start_file_error_count(spark, logs, f"{work}/out", f"{work}/ck", max_files=1,
+                           available_now=True, echo=0).awaitTermination()
+    assert latest_batch(spark, f"{work}/out").first()["error_count"] == 3
+
+
+def test_alert_table_survives_restart(spark, tmp_path):
+    logs = str(tmp_path / "logs")
+    os.makedirs(logs)
+    work = run_dir(spark, "table_restart")
+    for i in (0, 1):
+        _write(logs, i, [_line(s) for s in SCRIPT[i]])
+    start_alert_table(spark, logs, f"{work}/table", f"{work}/ck", max_files=1,
+                      available_now=True).awaitTermination()
+    for i in (2, 3, 4):
+        _write(logs, i, [_line(s) for s in SCRIPT[i]])
+    start_alert_table(spark, logs, f"{work}/table", f"{work}/ck", max_files=1,
+                      available_now=True).awaitTermination()
+    rows = read_alert_table(spark, f"{work}/table", ALERT_SCHEMA).collect()
+    got = sorted((int(r["window_start"].replace(tzinfo=dt.timezone.utc).timestamp() - BASE.timestamp()),
+                  r["error_count"]) for r in rows)
+    assert got == [(0, 4), (40, 2)]
