@@ -54,10 +54,13 @@ def combined_line(
 
 def alert_line(
     window_start: Column | str, error_count: Column | str, url: Column | str,
-    ip: Column | str,
+    ip: Column | str, template: str = ALERT_TEMPLATE,
 ) -> Column:
-    """[START] ALERTE: COUNT erreurs pour URL par IP, START in UTC."""
+    """Alert text, by default [START] ALERTE: COUNT erreurs pour URL par IP, START in UTC.
+
+    ``template`` is a format string taking start, count, url and ip in that order.
+    """
     return F.format_string(
-        ALERT_TEMPLATE,
+        template,
         utc_text(window_start, ALERT_TIME_FORMAT), _col(error_count), _col(url), _col(ip),
     )

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logsift.functions import alert_line
+from logsift.functions.patterns import ALERT_TEMPLATE
 
 DEFAULT_KEYS = ("url", "ip")
 
@@ -46,10 +47,10 @@ def over_threshold(counts: DataFrame, threshold: int = 1) -> DataFrame:
     return counts.where(F.col("error_count") > threshold)
 
 
-def with_alert_line(alerts: DataFrame) -> DataFrame:
-    """Add the alert text: [START] ALERTE: COUNT erreurs pour URL par IP."""
+def with_alert_line(alerts: DataFrame, template: str = ALERT_TEMPLATE) -> DataFrame:
+    """Add the alert text, by default [START] ALERTE: COUNT erreurs pour URL par IP."""
     return alerts.withColumn(
-        "line", alert_line("window_start", "error_count", "url", "ip")
+        "line", alert_line("window_start", "error_count", "url", "ip", template)
     )
 
 

@@ -89,9 +89,10 @@ def record_errors(records: DataFrame, mode: str = EXACT, topic: str = LOG_TOPIC)
 
 
 def record_alerts(records: DataFrame, threshold: int = 1, mode: str = EXACT,
-                  time_col: str = "record_time", topic: str = LOG_TOPIC) -> DataFrame:
+                  time_col: str = "record_time", topic: str = LOG_TOPIC,
+                  watermark: str | None = None) -> DataFrame:
     """Alerts on the log topic; windows on arrival (record) time by default."""
-    return alerts(record_errors(records, mode, topic), threshold, time_col)
+    return alerts(record_errors(records, mode, topic), threshold, time_col, watermark=watermark)
 
 
 def get_error_count(lines: DataFrame, value: str = "value") -> DataFrame:

@@ -140,10 +140,15 @@ def start_forward_to_kafka(
 
 def start_record_alerts(
     records: DataFrame, out_dir: str, checkpoint: str, threshold: int = 1, mode: str = EXACT,
-    time_col: str = "record_time", available_now: bool = False, echo: int = 0,
+    time_col: str = "record_time", watermark: str | None = None, available_now: bool = False,
+    echo: int = 0,
 ) -> StreamingQuery:
-    """The log-topic alert job: windows on arrival (record) time, update output, alert log."""
-    alerts = record_alerts(records, threshold, mode, time_col)
+    """The log-topic alert job: windows on arrival (record) time, update output, alert log.
+
+    Without ``watermark`` every window is kept in state for good; with one,
+    windows older than the watermark are evicted.
+    """
+    alerts = record_alerts(records, threshold, mode, time_col, watermark=watermark)
     return start_batches(alerts, alert_log(out_dir, echo), checkpoint, "update", available_now)
 
 
