@@ -51,6 +51,8 @@ def _python(value):
     if not p:
         return (None, None, None, None, False, weight)
     try:
+        if not re.fullmatch(r".* [+-][0-9]{4}", p.group(2)):
+            raise ValueError("the offset must be numeric, +HHMM or -HHMM")
         t = dt.datetime.strptime(p.group(2), "%d/%b/%Y:%H:%M:%S %z").astimezone(dt.timezone.utc)
         t = t.replace(tzinfo=None)
     except ValueError:
