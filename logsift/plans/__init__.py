@@ -1,0 +1 @@
+"""The jobs, as functions of (spark, tables_dir) returning a DataFrame."""
