@@ -1,11 +1,13 @@
 """A current alert table kept by merging re-emitted alerts on their key.
 
-Each micro-batch produces a new version of the table, ``version=N``, from the
-newest earlier version and the batch: a new key is inserted, an existing key
-keeps the row with the larger count.  The merge is a max, so applying a batch
-twice changes nothing, and a replayed batch id rewrites its own version; a
-reader takes the newest version.  On a table format with ``MERGE INTO`` the
-same rule is one statement (see ``MERGE_SQL``).
+The table is partitioned by the date of each alert's window.  Micro-batch N
+writes ``version=N``, holding new versions of only the dates its alerts fall
+on: for each of those dates, the newest earlier version merged with the batch
+(a new key is inserted, an existing key keeps the row with the larger count).
+A reader takes, per date, the newest version.  So a batch costs the alerts of
+the dates it touches, not the whole table; merging by maximum makes a replayed
+batch id rewrite the same version with the same rows.  On a table format with
+``MERGE INTO`` the same rule is one statement (see ``MERGE_SQL``).
 """
 
 from __future__ import annotations
@@ -19,6 +21,7 @@ from pyspark.sql.utils import AnalysisException
 from logsift.sinks.batch_log import final_per_key
 
 VERSION_COLUMN = "version"
+DATE_COLUMN = "window_date"
 
 # The merge rule for a table format that supports MERGE INTO.
 MERGE_SQL = """
@@ -37,37 +40,54 @@ def _versions(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def current_version(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
-    """The newest version (older than ``before`` if given), or None for an empty table."""
+def current_version(
+    spark: SparkSession, path: str, before: int | None = None, dates: Sequence | None = None,
+) -> DataFrame | None:
+    """Per date, the newest version (older than ``before`` if given); None for an empty table.
+
+    ``dates`` limits the read to those partitions.  The result keeps ``window_date``.
+    """
     versions = _versions(spark, path)
     if versions is None:
         return None
-    candidates = versions if before is None else versions.where(F.col(VERSION_COLUMN) < before)
-    newest = candidates.agg(F.max(VERSION_COLUMN)).first()[0]
-    if newest is None:
-        return None
-    return versions.where(F.col(VERSION_COLUMN) == F.lit(newest)).drop(VERSION_COLUMN)
+    if before is not None:
+        versions = versions.where(F.col(VERSION_COLUMN) < before)
+    if dates is not None:
+        versions = versions.where(F.col(DATE_COLUMN).isin(list(dates)))
+    newest = versions.groupBy(DATE_COLUMN).agg(F.max(VERSION_COLUMN).alias(VERSION_COLUMN))
+    return versions.join(newest, [DATE_COLUMN, VERSION_COLUMN]).drop(VERSION_COLUMN)
 
 
 class AlertTableMerge:
     """``foreachBatch`` writer that merges each batch into the table at ``path``."""
 
-    def __init__(self, path: str, keys: Sequence[str], order: str = "error_count") -> None:
+    def __init__(self, path: str, keys: Sequence[str], order: str = "error_count",
+                 time_col: str = "window_start") -> None:
         self.path = path
         self.keys = list(keys)
         self.order = order
+        self.time_col = time_col
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        spark = batch.sparkSession
-        previous = current_version(spark, self.path, before=batch_id)
-        combined = batch if previous is None else previous.unionByName(batch)
-        merged = final_per_key(combined, self.keys, self.order).select(*batch.columns)
-        merged.write.mode("overwrite").parquet(f"{self.path}/{VERSION_COLUMN}={batch_id}")
+        batch = batch.persist()
+        try:
+            if batch.isEmpty():
+                return
+            dated = batch.withColumn(DATE_COLUMN, F.to_date(self.time_col))
+            # The handful of window dates one micro-batch touches.
+            dates = [r[0] for r in dated.select(DATE_COLUMN).distinct().collect()]
+            previous = current_version(batch.sparkSession, self.path, batch_id, dates)
+            combined = dated if previous is None else previous.unionByName(dated)
+            merged = final_per_key(combined, self.keys, self.order).select(*dated.columns)
+            (merged.write.mode("overwrite").partitionBy(DATE_COLUMN)
+             .parquet(f"{self.path}/{VERSION_COLUMN}={batch_id}"))
+        finally:
+            batch.unpersist()
 
 
 def read_alert_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The table as of its newest version; empty with ``schema`` before the first merge."""
+    """The current table; empty with ``schema`` before the first merge."""
     current = current_version(spark, path)
-    return current if current is not None else spark.createDataFrame([], schema)
+    if current is None:
+        return spark.createDataFrame([], schema)
+    return current.drop(DATE_COLUMN)

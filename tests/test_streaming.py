@@ -95,13 +95,18 @@ def test_batch_log_replaces_a_retried_batch(spark):
 
 def test_alert_table_merge_is_idempotent(spark):
     path = f"{run_dir(spark, 'merge')}/table"
-    merge = AlertTableMerge(path, keys=("k",))
-    merge(spark.createDataFrame([("a", 2, "x2"), ("b", 3, "y3")], "k string, error_count bigint, line string"), 0)
-    second = spark.createDataFrame([("a", 5, "x5")], "k string, error_count bigint, line string")
+    schema = "window_start timestamp, k string, error_count bigint, line string"
+    merge = AlertTableMerge(path, keys=("window_start", "k"))
+    day1, day2 = dt.datetime(2026, 3, 2, 10), dt.datetime(2026, 3, 3, 10)
+    merge(spark.createDataFrame([(day1, "a", 2, "x2"), (day2, "b", 3, "y3")], schema), 0)
+    second = spark.createDataFrame([(day1, "a", 5, "x5"), (day1, "c", 2, "z2")], schema)
     merge(second, 1)
     merge(second, 1)
-    got = sorted(tuple(r) for r in read_alert_table(spark, path, "k string, error_count bigint, line string").collect())
-    assert got == [("a", 5, "x5"), ("b", 3, "y3")]
+    merge(spark.createDataFrame([(day2, "b", 2, "y2")], schema), 2)
+    got = sorted((r["k"], r["error_count"], r["line"]) for r in read_alert_table(spark, path, schema).collect())
+    assert got == [("a", 5, "x5"), ("b", 3, "y3"), ("c", 2, "z2")]
+    # Batch 1 rewrote only the first day; the second day's newest version is from batch 2.
+    assert read_batches(spark, path).where("version = 1").select("window_date").distinct().count() == 1
 
 
 def _random_folder(folder, files=9, seed=3):
