@@ -36,7 +36,7 @@ def main(argv: list[str] | None = None) -> int:
     batch = sub.add_parser("batch", help="run one batch job over landed tables")
     batch.add_argument("job")
     batch.add_argument("--tables", required=True, help="folder with the landed tables")
-    batch.add_argument("--out", help="write the result here as Parquet (default: show it)")
+    batch.add_argument("--out", help="write the result to this new Parquet folder (default: show it)")
 
     files = sub.add_parser("file-alerts", help="alert stream over a folder of log files")
     files.add_argument("--logs", required=True, help="folder or glob of log files")
@@ -66,7 +66,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "batch":
         result = _batch_job(args.job)(spark, args.tables)
         if args.out:
-            result.write.mode("overwrite").parquet(args.out)
+            result.write.parquet(args.out)
         else:
             result.show(50, truncate=False)
         return 0

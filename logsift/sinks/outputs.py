@@ -76,8 +76,8 @@ def start_publish(records: DataFrame, checkpoint: str, options: dict[str, str] |
     return writer.start()
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
-    """Write ``df`` as Parquet and return the written table."""
+def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
+    """Write ``df`` as Parquet to a new ``path`` and return the written table."""
     df.write.mode(mode).parquet(path)
     return df.sparkSession.read.parquet(path)
 
