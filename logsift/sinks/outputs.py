@@ -25,7 +25,7 @@ def replay_archive(
     spark: SparkSession, path: str, max_files: int | None = None, group: str = "file_name"
 ) -> DataFrame:
     """Stream an archive back as (group, value), at most ``max_files`` files per trigger."""
-    reader = spark.readStream.option("lineSep", LINE_SEP).option("maxFileAge", "3650d")
+    reader = spark.readStream.option("lineSep", LINE_SEP)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.text(path).select(group, "value")

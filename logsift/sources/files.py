@@ -35,16 +35,20 @@ def read_log_files(
     path: str,
     streaming: bool = False,
     max_files: int | None = None,
-    max_file_age: str = "3650d",
+    max_file_age: str | None = None,
 ) -> DataFrame:
     """Text log files under ``path`` as (file_name, value), one row per line.
 
     As a stream, new files are picked up oldest first by modification time,
-    at most ``max_files`` per micro-batch; ``max_file_age`` is wide so that a
-    backlog of old files is still read.  ``path`` may be a glob.
+    at most ``max_files`` per micro-batch.  The stream remembers files for
+    ``max_file_age`` (Spark's default is a week) behind the newest one it has
+    seen, which bounds the list it checkpoints; a file arriving with an older
+    modification time than that is skipped.  ``path`` may be a glob.
     """
     if streaming:
-        reader = spark.readStream.option("maxFileAge", max_file_age)
+        reader = spark.readStream
+        if max_file_age:
+            reader = reader.option("maxFileAge", max_file_age)
         if max_files:
             reader = reader.option("maxFilesPerTrigger", max_files)
     else:
