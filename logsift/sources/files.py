@@ -16,16 +16,16 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Give a batch scan at least one partition per core before CPU-heavy parsing.
+    """Deal a batch scan over the cluster's cores when most of them would sit idle.
 
-    A scan of a large table already has many splits and passes unchanged; a
-    table stored as one Parquet row group would otherwise be parsed by a single
-    task, so it is dealt round-robin over the cluster's cores first.
+    Parsing is CPU-bound.  A scan of a large table already has many splits and
+    passes unchanged; a table stored as a few Parquet row groups would be
+    parsed by a few tasks, so it is dealt round-robin over all cores first.
     """
     if df.isStreaming:
         return df
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    if 2 * df.rdd.getNumPartitions() > cores:
         return df
     return df.repartition(cores)
 
