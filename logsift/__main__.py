@@ -80,7 +80,8 @@ def main(argv: list[str] | None = None) -> int:
             watermark=args.watermark, available_now=args.available_now)
     elif args.command == "kafka-alerts":
         options = profile_options(read_table(spark, args.tables, "broker_profiles"), args.profile)
-        records = read_kafka(spark, options, max_offsets_per_trigger=args.max_offsets)
+        records = read_kafka(spark, options, max_offsets_per_trigger=args.max_offsets,
+                             min_partitions=spark.sparkContext.defaultParallelism)
         query = streaming.start_record_alerts(records, args.out, args.checkpoint, echo=args.echo)
     else:
         query = streaming.start_socket_error_count(spark, args.host, args.port)

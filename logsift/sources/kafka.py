@@ -96,12 +96,20 @@ def read_kafka(
     options: dict[str, str],
     streaming: bool = True,
     max_offsets_per_trigger: int | None = None,
+    min_partitions: int | None = None,
 ) -> DataFrame:
-    """Records of the subscribed topic from the brokers (needs the Kafka connector)."""
+    """Records of the subscribed topic from the brokers (needs the Kafka connector).
+
+    ``max_offsets_per_trigger`` bounds a micro-batch (back-pressure after a
+    restart or an outage); ``min_partitions`` splits large topic partitions
+    into more Spark tasks, so that parsing uses every core.
+    """
     reader = spark.readStream if streaming else spark.read
     reader = reader.format("kafka").options(**options)
     if streaming and max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
+    if min_partitions:
+        reader = reader.option("minPartitions", str(min_partitions))
     return reader.load()
 
 
