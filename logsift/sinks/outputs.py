@@ -65,7 +65,12 @@ def publish(records: DataFrame, options: dict[str, str] | None = None,
 
 def start_publish(records: DataFrame, checkpoint: str, options: dict[str, str] | None = None,
                   path: str | None = None, available_now: bool = False) -> StreamingQuery:
-    """Stream records to Kafka (or to a Parquet outbox at ``path``), checkpointed."""
+    """Stream records to Kafka (or to a Parquet outbox at ``path``), checkpointed.
+
+    The checkpoint keeps a restart from reading any input file again.  Spark's
+    Kafka sink is at-least-once: a micro-batch that fails midway is sent again,
+    so consumers that must not double count key on the line's origin.  The
+    Parquet outbox is exactly-once."""
     writer = records.writeStream.option("checkpointLocation", checkpoint)
     if path is not None:
         writer = writer.format("parquet").option("path", path)
