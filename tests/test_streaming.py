@@ -194,3 +194,30 @@ def test_alert_table_survives_restart(spark, tmp_path):
     got = sorted((int(r["window_start"].replace(tzinfo=dt.timezone.utc).timestamp() - BASE.timestamp()),
                   r["error_count"]) for r in rows)
     assert got == [(0, 4), (40, 2)]
+
+
+def test_failed_batch_is_replaced_when_replayed(spark, tmp_path):
+    from pyspark.errors import StreamingQueryException
+
+    from logsift.streaming import alert_log, start_batches
+
+    logs = str(tmp_path / "logs")
+    os.makedirs(logs)
+    for i, seconds in enumerate(SCRIPT[:3]):
+        _write(logs, i, [_line(s) for s in seconds])
+    work = run_dir(spark, "replay")
+    writer = alert_log(f"{work}/out")
+
+    def crash_after_writing_batch_1(batch, batch_id):
+        writer(batch, batch_id)
+        if batch_id == 1:
+            raise RuntimeError("executor lost after the alert log was written")
+
+    alerts = line_alerts(read_log_files(spark, logs, streaming=True, max_files=1))
+    with pytest.raises(StreamingQueryException):
+        start_batches(alerts, crash_after_writing_batch_1, f"{work}/ck",
+                      available_now=True).awaitTermination()
+    assert _emissions(spark, f"{work}/out") == [(0, 3)]
+    start_batches(alerts, writer, f"{work}/ck", available_now=True).awaitTermination()
+    assert _emissions(spark, f"{work}/out") == [(0, 3), (0, 4)]
+    assert spark.read.text(f"{work}/out/lines").count() == 2
