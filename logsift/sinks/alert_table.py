@@ -55,7 +55,9 @@ def current_version(
     if dates is not None:
         versions = versions.where(F.col(DATE_COLUMN).isin(list(dates)))
     newest = versions.groupBy(DATE_COLUMN).agg(F.max(VERSION_COLUMN).alias(VERSION_COLUMN))
-    return versions.join(newest, [DATE_COLUMN, VERSION_COLUMN]).drop(VERSION_COLUMN)
+    # One row per window date (a few thousand over years of alerts): broadcast it,
+    # so a date that holds most alerts is not joined in a single task.
+    return versions.join(F.broadcast(newest), [DATE_COLUMN, VERSION_COLUMN]).drop(VERSION_COLUMN)
 
 
 class AlertTableMerge:
