@@ -26,7 +26,6 @@ from logsift.operators import (
     window_counts as counts,
 )
 from logsift.plans.pipelines import (
-    ALERT_COLUMNS,
     WINDOW_COUNT_COLUMNS,
     alerts,
     frequency_columns,
@@ -34,8 +33,7 @@ from logsift.plans.pipelines import (
 )
 from logsift.session import run_dir, use_utc
 from logsift.sinks import write_table
-from logsift.sinks.outputs import LINE_SEP
-from logsift.sources import read_table, spread
+from logsift.sources import LINE_SEP, read_table, spread
 
 KEY = ("file_name", "line_no")
 REQUEST_COLUMNS = ("ip", "event_time", "method", "url", "status", "size", "referer",
@@ -43,6 +41,7 @@ REQUEST_COLUMNS = ("ip", "event_time", "method", "url", "status", "size", "refer
 
 
 def access_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The access_lines table, with the session reading and writing times in UTC."""
     use_utc(spark)
     return spread(read_table(spark, tables_dir, "access_lines"))
 
@@ -223,7 +222,6 @@ def render_short_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 __all__ = [
-    "ALERT_COLUMNS",
     "error_alerts_readme_threshold",
     "error_bursts",
     "error_frequency_ip",

@@ -48,11 +48,13 @@ def _records_path(tables_dir: str) -> str:
 
 
 def records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The landed topic as a table, with the session in UTC."""
     use_utc(spark)
     return spread(read_landed_records(spark, _records_path(tables_dir)))
 
 
 def record_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The landed topic replayed as a stream, as the brokers would deliver it."""
     use_utc(spark)
     return read_landed_records(spark, tables_dir, streaming=True,
                                file_glob="kafka_records.parquet")
