@@ -221,3 +221,27 @@ def test_failed_batch_is_replaced_when_replayed(spark, tmp_path):
     start_batches(alerts, writer, f"{work}/ck", available_now=True).awaitTermination()
     assert _emissions(spark, f"{work}/out") == [(0, 3), (0, 4)]
     assert spark.read.text(f"{work}/out/lines").count() == 2
+
+
+def test_sliding_bursts_agree_with_batch_bursts(spark, tmp_path):
+    from logsift.operators import error_bursts, parse_errors
+    from logsift.streaming import start_file_bursts
+
+    logs = str(tmp_path / "logs")
+    os.makedirs(logs)
+    rng = random.Random(5)
+    for i in range(4):
+        lines = [_line(rng.randrange(0, 30), rng.choice(["10.0.0.1", "10.0.0.2"]), "/signin", 401)
+                 for _ in range(40)]
+        _write(logs, i, lines)
+    batch = error_bursts(parse_errors(read_log_files(spark, logs)))
+    work = run_dir(spark, "bursts")
+    start_file_bursts(spark, logs, f"{work}/out", f"{work}/ck", max_files=1,
+                      available_now=True).awaitTermination()
+    windows = final_per_key(read_batches(spark, f"{work}/out"), ALERT_KEYS)
+    sliding = {(r["url"], r["ip"], r["window_start"]): r["error_count"] for r in windows.collect()}
+    expected = batch.collect()
+    assert expected
+    for r in expected:
+        start = r["second"] - dt.timedelta(seconds=4)
+        assert sliding[(r["url"], r["ip"], start)] == r["error_count"]
