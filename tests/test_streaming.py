@@ -245,3 +245,24 @@ def test_sliding_bursts_agree_with_batch_bursts(spark, tmp_path):
     for r in expected:
         start = r["second"] - dt.timedelta(seconds=4)
         assert sliding[(r["url"], r["ip"], start)] == r["error_count"]
+
+
+def test_archive_replay_reads_each_file_once_across_restarts(spark):
+    from logsift.sinks import append_archive, replay_archive
+
+    work = run_dir(spark, "archive")
+    schema = "file_name string, value string"
+    first = [("/logs/a.log", "x\r"), ("/logs/a.log", ""), ("/logs/b.log", "  y ")]
+    second = [("/logs/c.log", "z"), ("/logs/a.log", "x\r")]
+
+    def replay():
+        (replay_archive(spark, f"{work}/archive", max_files=1).writeStream.format("parquet")
+         .option("path", f"{work}/out").option("checkpointLocation", f"{work}/ck")
+         .trigger(availableNow=True).start().awaitTermination())
+
+    append_archive(spark.createDataFrame(first, schema), f"{work}/archive")
+    replay()
+    append_archive(spark.createDataFrame(second, schema), f"{work}/archive")
+    replay()
+    got = sorted(tuple(r) for r in spark.read.parquet(f"{work}/out").select("file_name", "value").collect())
+    assert got == sorted(first + second)
