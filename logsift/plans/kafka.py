@@ -29,6 +29,7 @@ from logsift.sinks import final_per_key, latest_batch, read_batches, write_table
 from logsift.sources import (
     connection_options,
     profile_options,
+    read_kafka,
     read_landed_records,
     read_table,
     spread,
@@ -65,6 +66,20 @@ def connect_options(spark: SparkSession, tables_dir: str, profile: str = PROFILE
     return profile_options(read_table(spark, tables_dir, "broker_profiles"), profile)
 
 
+def topic_stream(spark: SparkSession, tables_dir: str, profile: str = PROFILE,
+                 from_brokers: bool = False) -> DataFrame:
+    """The log topic as a stream, subscribed with the profile's connection settings.
+
+    ``from_brokers`` reads the brokers (latest offsets, lost offsets tolerated);
+    otherwise the landed copy of the topic is replayed through the same plan.
+    """
+    options = connect_options(spark, tables_dir, profile)
+    if from_brokers:
+        use_utc(spark)
+        return read_kafka(spark, options, min_partitions=spark.sparkContext.defaultParallelism)
+    return record_stream(spark, tables_dir)
+
+
 def kafka_connection_options(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per broker profile, the Kafka source options: servers, topic, TLS, SASL login."""
     return connection_options(read_table(spark, tables_dir, "broker_profiles"))
@@ -104,9 +119,8 @@ def arrival_time_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _stream_alerts(spark: SparkSession, tables_dir: str, mode: str, job: str) -> DataFrame:
-    connect_options(spark, tables_dir)  # the profile must resolve before anything starts
     folder = run_dir(spark, job)
-    query = start_record_alerts(record_stream(spark, tables_dir), f"{folder}/out",
+    query = start_record_alerts(topic_stream(spark, tables_dir), f"{folder}/out",
                                 f"{folder}/checkpoint", mode=mode, available_now=True)
     query.awaitTermination()
     emitted = read_batches(spark, f"{folder}/out/alerts", ALERT_SCHEMA)
@@ -128,7 +142,7 @@ def kafka_error_alerts_legacy(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def _stream_frequency(spark: SparkSession, tables_dir: str, keys: tuple[str, ...]) -> DataFrame:
     folder = run_dir(spark, "kafka_frequency")
-    query = start_record_frequency(record_stream(spark, tables_dir), keys, f"{folder}/out",
+    query = start_record_frequency(topic_stream(spark, tables_dir), keys, f"{folder}/out",
                                    f"{folder}/checkpoint", available_now=True)
     query.awaitTermination()
     schema = ", ".join(f"{k} string" for k in keys) + \
@@ -149,7 +163,7 @@ def stream_error_frequency_url(spark: SparkSession, tables_dir: str) -> DataFram
 def stream_archive_kafka_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archive every line of the log topic as text, then read the archive back."""
     folder = run_dir(spark, "kafka_archive")
-    query = start_record_archive(record_stream(spark, tables_dir), f"{folder}/archive",
+    query = start_record_archive(topic_stream(spark, tables_dir), f"{folder}/archive",
                                  f"{folder}/checkpoint", available_now=True)
     query.awaitTermination()
     return spark.read.option("lineSep", LINE_SEP).text(f"{folder}/archive")
@@ -169,4 +183,5 @@ __all__ = [
     "stream_archive_kafka_lines",
     "stream_error_frequency_ip",
     "stream_error_frequency_url",
+    "topic_stream",
 ]
