@@ -47,10 +47,13 @@ def decode_payload(value: Column | str) -> Column:
 
 
 def get_status(line: Column | str) -> Column:
-    """Status of a GET over HTTP/1.1 anywhere in the line, else 0 (never NULL)."""
-    return F.coalesce(
-        F.regexp_extract(_col(line), GET_STATUS, 1).try_cast("int"), F.lit(0)
-    )
+    """Status of a GET over HTTP/1.1 anywhere in the line, else 0 (never NULL).
+
+    Lines without the literal ``"GET `` cannot match and skip the regex.
+    """
+    line = _col(line)
+    status = F.regexp_extract(line, GET_STATUS, 1).try_cast("int")
+    return F.coalesce(F.when(line.contains('"GET '), status), F.lit(0))
 
 
 def packed_request(line: Column | str) -> Column:
