@@ -6,7 +6,9 @@ on: for each of those dates, the newest earlier version merged with the batch
 (a new key is inserted, an existing key keeps the row with the larger count).
 A reader takes, per date, the newest version.  So a batch costs the alerts of
 the dates it touches, not the whole table; merging by maximum makes a replayed
-batch id rewrite the same version with the same rows.  On a table format with
+batch id rewrite the same version with the same rows.  The writer lists the
+table once when it starts and then keeps the newest version of each date in
+memory (one entry per date), reading exactly the partitions it merges with.  On a table format with
 ``MERGE INTO`` the same rule is one statement (see ``MERGE_SQL``).
 """
 
@@ -69,20 +71,40 @@ class AlertTableMerge:
         self.keys = list(keys)
         self.order = order
         self.time_col = time_col
+        self._newest: dict | None = None
+
+    def _newest_versions(self, spark: SparkSession, batch_id: int) -> dict:
+        """Newest version per date older than ``batch_id``, listed once per writer."""
+        if self._newest is None:
+            versions = _versions(spark, self.path)
+            self._newest = {} if versions is None else {
+                r[DATE_COLUMN]: r[VERSION_COLUMN]
+                for r in versions.where(F.col(VERSION_COLUMN) < batch_id)
+                .groupBy(DATE_COLUMN).agg(F.max(VERSION_COLUMN).alias(VERSION_COLUMN)).collect()
+            }
+        return self._newest
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
             if batch.isEmpty():
                 return
+            spark = batch.sparkSession
+            newest = self._newest_versions(spark, batch_id)
             dated = batch.withColumn(DATE_COLUMN, F.to_date(self.time_col))
             # The handful of window dates one micro-batch touches.
             dates = [r[0] for r in dated.select(DATE_COLUMN).distinct().collect()]
-            previous = current_version(batch.sparkSession, self.path, batch_id, dates)
-            combined = dated if previous is None else previous.unionByName(dated)
+            paths = [f"{self.path}/{VERSION_COLUMN}={newest[d]}/{DATE_COLUMN}={d.isoformat()}"
+                     for d in dates if d is not None and d in newest]
+            combined = dated
+            if paths:
+                previous = (spark.read.option("basePath", self.path).parquet(*paths)
+                            .drop(VERSION_COLUMN))
+                combined = previous.unionByName(dated)
             merged = final_per_key(combined, self.keys, self.order).select(*dated.columns)
             (merged.write.mode("overwrite").partitionBy(DATE_COLUMN)
              .parquet(f"{self.path}/{VERSION_COLUMN}={batch_id}"))
+            newest.update({d: batch_id for d in dates if d is not None})
         finally:
             batch.unpersist()
 
