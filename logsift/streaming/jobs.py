@@ -55,9 +55,13 @@ def start_batches(
     return stream.start()
 
 
+ALERT_FILES_PER_BATCH = 4
+
+
 def alert_log(out_dir: str, echo: int = 0) -> BatchLog:
     """Alert rows under ``out_dir/alerts`` and alert text under ``out_dir/lines``."""
-    return BatchLog(f"{out_dir}/alerts", text_path=f"{out_dir}/lines", echo=echo)
+    return BatchLog(f"{out_dir}/alerts", text_path=f"{out_dir}/lines", echo=echo,
+                    files_per_batch=ALERT_FILES_PER_BATCH)
 
 
 def _log_lines(spark: SparkSession, log_dir: str, max_files: int | None) -> DataFrame:
@@ -93,7 +97,8 @@ def start_file_window_counts(
 ) -> StreamingQuery:
     """Error weight per 5-second window, url and ip, re-emitted whenever it grows."""
     counts = error_windows(error_requests(_log_lines(spark, log_dir, max_files)))
-    return start_batches(counts.select(*WINDOW_COUNT_COLUMNS), BatchLog(out_dir), checkpoint,
+    writer = BatchLog(out_dir, files_per_batch=ALERT_FILES_PER_BATCH)
+    return start_batches(counts.select(*WINDOW_COUNT_COLUMNS), writer, checkpoint,
                          "update", available_now)
 
 
@@ -105,7 +110,8 @@ def start_file_bursts(
     counts = error_windows(error_requests(_log_lines(spark, log_dir, max_files)),
                            slide="1 second")
     bursts = counts.where(F.col("error_count") > threshold).select(*WINDOW_COUNT_COLUMNS)
-    return start_batches(bursts, BatchLog(out_dir), checkpoint, "update", available_now)
+    writer = BatchLog(out_dir, files_per_batch=ALERT_FILES_PER_BATCH)
+    return start_batches(bursts, writer, checkpoint, "update", available_now)
 
 
 def start_file_error_count(
@@ -114,7 +120,8 @@ def start_file_error_count(
 ) -> StreamingQuery:
     """Running count of GET-over-HTTP/1.1 errors, the whole result re-emitted each trigger."""
     total = get_error_count(_log_lines(spark, log_dir, max_files))
-    writer = BatchLog(out_dir, text_column="error_count", echo=echo, skip_empty=False)
+    writer = BatchLog(out_dir, text_column="error_count", echo=echo, skip_empty=False,
+                      files_per_batch=1)
     return start_batches(total, writer, checkpoint, "complete", available_now)
 
 
