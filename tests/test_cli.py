@@ -19,3 +19,17 @@ def test_batch_job_writes_a_new_folder(spark):
 def test_unknown_job_is_refused():
     with pytest.raises(SystemExit):
         main(["batch", "no_such_job", "--tables", "."])
+
+
+def test_file_alert_stream_from_the_command_line(spark, tmp_path):
+    # Made-up log lines: three failed sign-ins from one client within a second.
+    logs = tmp_path / "logs"
+    logs.mkdir()
+    line = '10.0.0.9 - - [02/Mar/2026:00:00:0{} +0000] "POST /signin HTTP/1.1" 401 5 "-" "ua"\n'
+    (logs / "access.log").write_text("".join(line.format(s) for s in (1, 2, 3)))
+    work = run_dir(spark, "cli_stream")
+    args = ["file-alerts", "--logs", str(logs), "--out", f"{work}/out",
+            "--checkpoint", f"{work}/ck", "--available-now"]
+    assert main(args) == 0
+    rows = spark.read.parquet(f"{work}/out/alerts").collect()
+    assert [(r["url"], r["ip"], r["error_count"]) for r in rows] == [("/signin", "10.0.0.9", 3)]
