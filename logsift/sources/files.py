@@ -21,6 +21,8 @@ def spread(df: DataFrame) -> DataFrame:
     Parsing is CPU-bound.  A scan of a large table already has many splits and
     passes unchanged; a table stored as a few Parquet row groups would be
     parsed by a few tasks, so it is dealt round-robin over all cores first.
+    Only scans with fewer splits than a quarter of the cores are dealt out:
+    above that, the shuffle would cost about what the extra cores save.
     """
     if df.isStreaming:
         return df
@@ -29,7 +31,7 @@ def spread(df: DataFrame) -> DataFrame:
         splits = df.rdd.getNumPartitions()
     except Exception:  # a remote (Spark Connect) session exposes neither
         return df
-    if 2 * splits > cores:
+    if 4 * splits > cores:
         return df
     return df.repartition(cores)
 
