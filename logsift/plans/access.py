@@ -8,7 +8,7 @@ session's shared folder first and return what was written.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logsift.functions import EXACT, LEGACY, combined_line, get_status, short_line
@@ -198,6 +198,37 @@ def error_rate_per_server_hour(spark: SparkSession, tables_dir: str) -> DataFram
     return error_frequency(keyed, ("server", "hour")).select(*frequency_columns(("server", "hour")))
 
 
+def late_lines_per_file(spark: SparkSession, tables_dir: str, delay_seconds: int = 10) -> DataFrame:
+    """Per log file, the lines an event-time watermark would drop if the files were streamed.
+
+    Files are taken one per trigger in file_mtime order.  A line of a file is
+    late when its request time is more than ``delay_seconds`` before the newest
+    request time of all files modified strictly earlier, which is what a
+    watermark of that delay on request time drops.  Counts cover parsed lines
+    with a usable time: timed_lines, late_lines and late_requests (weighted).
+    This sizes the watermark of the file alert stream.
+    """
+    timed = parse_requests(access_lines(spark, tables_dir), "value", keep=("file_name", "file_mtime"),
+                           where=lambda f: f["parsed"] & f["event_time"].isNotNull(),
+                           fields=("event_time",))
+    # Per file and second first: a file's rows collapse to at most one row per second
+    # before anything is joined, so even a very large file stays small here.
+    per_second = timed.groupBy("file_name", "file_mtime",
+                               F.unix_seconds("event_time").alias("second")).agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("weight").alias("requests"))
+    per_file = per_second.groupBy("file_name", "file_mtime").agg(F.max("second").alias("newest"))
+    # One row per file, ordered by modification time: the newest time of all earlier files.
+    earlier = Window.orderBy(F.unix_micros("file_mtime")).rangeBetween(Window.unboundedPreceding, -1)
+    thresholds = per_file.select("file_name", (F.max("newest").over(earlier) - delay_seconds)
+                                 .alias("cutoff"))
+    late = F.col("second") < F.col("cutoff")
+    return per_second.join(thresholds, "file_name").groupBy("file_name", "file_mtime").agg(
+        F.sum("lines").cast("bigint").alias("timed_lines"),
+        F.sum(F.when(late, F.col("lines")).otherwise(0)).cast("bigint").alias("late_lines"),
+        F.sum(F.when(late, F.col("requests")).otherwise(0)).cast("bigint").alias("late_requests"),
+    )
+
+
 def parse_quality_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per log file: lines, parsed, wrappers, parsed without a time, requests."""
     return parse_quality(_requests(spark, tables_dir))
@@ -236,6 +267,7 @@ __all__ = [
     "file_error_alerts_legacy",
     "get_status_lines",
     "ip_window_alerts",
+    "late_lines_per_file",
     "normalize_repeat_lines",
     "parse_access_log",
     "parse_quality_per_file",

@@ -162,6 +162,25 @@ SELECT string_split(file_name, '/')[-2] AS server, date_trunc('hour', event_time
 FROM requests WHERE parsed AND event_time IS NOT NULL
 GROUP BY server, hour"""
 
+LATE_LINES_PER_FILE_SQL = f"""WITH {_REQUESTS},
+timed AS (
+  SELECT r.file_name, a.file_mtime, r.weight, epoch(r.event_time) AS second
+  FROM requests r JOIN (SELECT DISTINCT file_name, line_no, file_mtime FROM access_lines) a
+    USING (file_name, line_no)
+  WHERE r.parsed AND r.event_time IS NOT NULL
+),
+files AS (SELECT file_name, max(file_mtime) AS file_mtime, max(second) AS newest FROM timed GROUP BY file_name),
+cutoffs AS (
+  SELECT f.file_name, f.file_mtime,
+         (SELECT max(e.newest) FROM files e WHERE e.file_mtime < f.file_mtime) - 10 AS cutoff
+  FROM files f
+)
+SELECT t.file_name, c.file_mtime, CAST(count(*) AS BIGINT) AS timed_lines,
+       CAST(count(*) FILTER (WHERE t.second < c.cutoff) AS BIGINT) AS late_lines,
+       CAST(coalesce(sum(t.weight) FILTER (WHERE t.second < c.cutoff), 0) AS BIGINT) AS late_requests
+FROM timed t JOIN cutoffs c USING (file_name)
+GROUP BY t.file_name, c.file_mtime"""
+
 PARSE_QUALITY_PER_FILE_SQL = f"""WITH {_REQUESTS}
 SELECT file_name, CAST(count(*) AS BIGINT) AS lines,
        CAST(count(*) FILTER (WHERE parsed) AS BIGINT) AS parsed,
@@ -257,6 +276,7 @@ ACCESS_SQL = {
     "error_frequency_ip_url": ERROR_FREQUENCY_IP_URL_SQL,
     "parse_quality_per_file": PARSE_QUALITY_PER_FILE_SQL,
     "error_rate_per_server_hour": ERROR_RATE_PER_SERVER_HOUR_SQL,
+    "late_lines_per_file": LATE_LINES_PER_FILE_SQL,
     "render_combined_lines": RENDER_COMBINED_LINES_SQL,
     "render_short_lines": RENDER_SHORT_LINES_SQL,
 }
