@@ -266,3 +266,13 @@ def test_archive_replay_reads_each_file_once_across_restarts(spark):
     replay()
     got = sorted(tuple(r) for r in spark.read.parquet(f"{work}/out").select("file_name", "value").collect())
     assert got == sorted(first + second)
+
+
+def test_alert_log_echoes_a_bounded_number_of_lines(spark, capsys):
+    path = f"{run_dir(spark, 'echo')}/alerts"
+    writer = BatchLog(path, echo=2)
+    lines = [(f"[2026-03-02 00:00:0{i}] ALERTE: 2 erreurs pour /a par 10.0.0.{i}",) for i in range(5)]
+    writer(spark.createDataFrame(lines, "line string"), 0)
+    printed = [x for x in capsys.readouterr().out.splitlines() if "ALERTE" in x]
+    assert len(printed) == 2 and set(printed) <= {line for (line,) in lines}
+    assert read_batches(spark, path).count() == 5
