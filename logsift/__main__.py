@@ -21,18 +21,30 @@ from logsift.session import build_session, use_utc
 BATCH_MODULES = (access, kafka, feeds)
 
 
-def _batch_job(name: str):
+def _batch_jobs() -> dict:
+    """Batch jobs by name: the public (spark, tables_dir) functions of the plan modules."""
+    jobs = {}
     for module in BATCH_MODULES:
-        job = getattr(module, name, None)
-        if callable(job) and not name.startswith("_"):
-            return job
-    raise SystemExit(f"no batch job named {name!r}")
+        for name in getattr(module, "__all__", ()):
+            job = getattr(module, name)
+            if callable(job) and name not in ("connect_options", "redacted", "topic_stream"):
+                jobs[name] = job
+    return jobs
+
+
+def _batch_job(name: str):
+    job = _batch_jobs().get(name)
+    if job is None:
+        raise SystemExit(f"no batch job named {name!r}; `python -m logsift jobs` lists them")
+    return job
 
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="logsift", description=__doc__.splitlines()[0])
     sub = parser.add_subparsers(dest="command", required=True)
 
+    sub.add_parser("jobs", help="list the batch jobs")
+
     batch = sub.add_parser("batch", help="run one batch job over landed tables")
     batch.add_argument("job")
     batch.add_argument("--tables", required=True, help="folder with the landed tables")
@@ -60,6 +72,10 @@ def main(argv: list[str] | None = None) -> int:
     feed.add_argument("--port", type=int, default=9999)
 
     args = parser.parse_args(argv)
+    if args.command == "jobs":
+        for name, job in sorted(_batch_jobs().items()):
+            print(f"{name:32s} {(job.__doc__ or '').strip().splitlines()[0]}")
+        return 0
     spark = build_session()
     use_utc(spark)
 
