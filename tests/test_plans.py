@@ -36,3 +36,13 @@ def test_frequency_aggregates_before_the_shuffle(spark):
     physical = _physical(access.error_frequency_ip(spark, data_dir("sf0.01")))
     assert physical.count("Exchange hashpartitioning") == 1
     assert "partial_sum" in physical
+
+
+def test_spread_deals_out_only_scans_with_few_splits(spark):
+    from logsift.sources import spread
+
+    cores = spark.sparkContext.defaultParallelism
+    few = spark.range(100).coalesce(1)
+    many = spark.range(100).repartition(cores)
+    assert spread(few).rdd.getNumPartitions() == cores
+    assert spread(many) is many
