@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logsift.functions import EXACT, LEGACY
-from logsift.operators import over_threshold, parse_requests, window_counts
+from logsift.operators import over_threshold, parse_requests, window_counts, with_arrival_time
 from logsift.plans.pipelines import (
     ALERT_COLUMNS,
     ALERT_KEYS,
@@ -22,7 +22,6 @@ from logsift.plans.pipelines import (
     record_alerts,
     record_errors,
     record_requests,
-    stamp,
 )
 from logsift.session import run_dir, use_utc
 from logsift.sinks import final_per_key, latest_batch, read_batches, write_table
@@ -113,7 +112,7 @@ def kafka_event_time_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def arrival_time_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The alert rule on processing time, as one batch: one arrival window for all rows."""
-    errs = stamp(record_errors(records(spark, tables_dir)))
+    errs = with_arrival_time(record_errors(records(spark, tables_dir)))
     counts = window_counts(errs, time_col="arrival_time")
     return over_threshold(counts, 1).select("url", "ip", "error_count")
 

@@ -9,7 +9,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from logsift.functions import EXACT
 from logsift.operators import (
@@ -103,7 +102,3 @@ def get_error_count(lines: DataFrame, value: str = "value") -> DataFrame:
 def frequency_columns(keys: Sequence[str]) -> list[str]:
     return [*keys, "requests", "errors", "error_rate"]
 
-
-def stamp(df: DataFrame) -> DataFrame:
-    """Rows with ``arrival_time``: when this query saw them."""
-    return df.withColumn("arrival_time", F.current_timestamp())
