@@ -100,5 +100,5 @@ def get_error_count(lines: DataFrame, value: str = "value") -> DataFrame:
 
 
 def frequency_columns(keys: Sequence[str]) -> list[str]:
+    """Output columns of an error-frequency table keyed by ``keys``."""
     return [*keys, "requests", "errors", "error_rate"]
-
