@@ -276,3 +276,13 @@ def test_alert_log_echoes_a_bounded_number_of_lines(spark, capsys):
     printed = [x for x in capsys.readouterr().out.splitlines() if "ALERTE" in x]
     assert len(printed) == 2 and set(printed) <= {line for (line,) in lines}
     assert read_batches(spark, path).count() == 5
+
+
+def test_log_files_by_glob_keep_their_paths(spark, tmp_path):
+    for server in ("edge-01", "edge-02"):
+        folder = tmp_path / "shop" / server
+        folder.mkdir(parents=True)
+        (folder / "access.log").write_text(f"{server} line\n", encoding="utf-8")
+    rows = read_log_files(spark, str(tmp_path / "shop" / "*" / "*.log")).collect()
+    got = sorted((r["file_name"].split("/")[-2], r["value"]) for r in rows)
+    assert got == [("edge-01", "edge-01 line"), ("edge-02", "edge-02 line")]
