@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logsift.llm import decontamination, quality, secret_scan, sentencepieces, simhash, spans
+from logsift.llm import decontamination, packed_tokens, quality, secret_scan, sentencepieces, simhash, spans, warc
 from logsift.llm.tables import read_corpus, staged
 
 
@@ -65,3 +65,27 @@ def piece_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     encoded = sentencepieces.encode_pieces(F.col("text"), tokenizer_file("piece_bpe_32k.model"))
     return docs.select("doc_id", encoded.alias("encoded")).select(
         "doc_id", F.size("encoded.ids").cast("long").alias("n_tokens"), "encoded.*")
+
+
+def packed_token_files(spark: SparkSession, tables_dir: str, end_id: int = 2) -> DataFrame:
+    """Token ids of all documents, written to bit-packed files and read back from them."""
+    docs = read_corpus(spark, tables_dir, "documents")
+    files = packed_tokens.write_tokens(docs, tokenizer_file("word_bpe_49k.json"), end_id)
+    return packed_tokens.read_tokens(files).select(
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pages written to WARC archives and assembled from them, one row per capture."""
+    pages = read_corpus(spark, tables_dir, "pages")
+    files = warc.write_archives(pages, "page_id", "url", "html")
+    captures = staged(warc.assemble(staged(warc.read_records(files, with_payload=False), "records")), "captures")
+    key = F.expr("cast(metadata.fields['key'] as bigint)")
+    pages_by_record = captures.select(F.col("capture_id").alias("refers"), key.alias("refers_to"))
+    return captures.select(
+        key.alias("page_id"),
+        F.expr("cast(metadata.fields['payload-length'] as bigint)").alias("payload_bytes"),
+        F.col("response.payload_digest").alias("payload_digest"),
+        F.col("response.type").alias("record_type"),
+        F.col("response.refers_to").alias("refers"),
+    ).join(pages_by_record, "refers", "left").drop("refers")

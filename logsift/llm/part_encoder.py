@@ -12,12 +12,13 @@ class PartEncoder:
 
     Words repeat, so most parts of a batch have been encoded before.  New ones are encoded
     together by ``encode``.  The cache starts anew when it holds ``limit`` parts, and long
-    parts, which rarely repeat, leave it after their batch, so memory stays bounded.
+    parts, which rarely repeat, leave it after their batch, so memory stays
+    bounded, at about 200 MB.
     """
 
     LONG = 48
 
-    def __init__(self, encode: Callable[[list], Sequence[Sequence[int]]], limit: int = 500_000):
+    def __init__(self, encode: Callable[[list], Sequence[Sequence[int]]], limit: int = 1_000_000):
         self.encode = encode
         self.limit = limit
         self.known: dict[Hashable, bytes] = {}
