@@ -120,15 +120,62 @@ class Reader:
         return np.concatenate(out) if out else np.empty(0, "<u4")
 
 
-@functools.lru_cache(maxsize=1)
-def word_encoder(tokenizer: bytes) -> tuple[PartEncoder, int]:
-    """An encoder of white-space-delimited words, and the vocabulary's size."""
-    backend = Tokenizer.from_buffer(tokenizer)
+def byte_characters() -> dict[int, str]:
+    """The characters by which byte-level vocabularies write the 256 bytes.
+
+    Printable Latin-1 characters stand for themselves, the others follow from U+0100 on.
+    """
+    printable = {*range(0x21, 0x7F), *range(0xA1, 0x100)} - {0xAD}
+    others = (b for b in range(256) if b not in printable)
+    return {b: chr(b) for b in printable} | {b: chr(0x100 + k) for k, b in enumerate(others)}
+
 
-    def encode(words: list[bytes]) -> list[list[int]]:
-        return [e.ids for e in backend.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)]
+class WordEncoder:
+    """Encodes single words, simple ones without the tokenizer's text cleaning.
 
-    return PartEncoder(encode), backend.get_vocab_size(with_added_tokens=True)
+    Most new words are Latin letters, perhaps with marks behind.
+    Cleaning only lower-cases such a word, so its letters go to the tokenizer's
+    model directly, which is several times faster.  Probe words tell whether that holds for
+    the given tokenizer.
+    """
+
+    #: Marks that may follow a word; they never join its letters.
+    MARKS = ".,;:!?#*$%&()"
+    PROBES = ("the", "sequence", "naïveté", "größe", "a")
+
+    def __init__(self, tokenizer: bytes):
+        self.backend = Tokenizer.from_buffer(tokenizer)
+        self.model, self.characters = self.backend.model, byte_characters()
+        self.marks: dict[str, list[int]] = {"": []}
+        self.direct = all(self._letters(word) == self._cleaned([word])[0] for word in self.PROBES)
+
+    def _cleaned(self, words: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.backend.encode_batch_fast(words, add_special_tokens=False)]
+
+    def _letters(self, word: str) -> list[int]:
+        return [t.id for t in self.model.tokenize(word.encode().decode("latin-1").translate(self.characters))]
+
+    def __call__(self, words: list[bytes]) -> list[list[int]]:
+        out: list[list[int] | None] = []
+        for word in map(bytes.decode, words):
+            stem = word.rstrip(self.MARKS)
+            mark = word[len(stem):]
+            # Up to U+00FF every letter has one lower-case form, and none joins the one before it.
+            if self.direct and len(mark) <= 4 and stem.isalpha() and max(stem) <= "ÿ":
+                if mark not in self.marks:
+                    self.marks[mark] = self._cleaned([mark])[0]
+                out.append(self._letters(stem.lower()) + self.marks[mark])
+            else:
+                out.append(None)
+        rest = iter(self._cleaned([word.decode() for word, ids in zip(words, out) if ids is None]))
+        return [next(rest) if ids is None else ids for ids in out]
+
+
+@functools.lru_cache(maxsize=1)
+def word_encoder(tokenizer: bytes) -> tuple[PartEncoder, int]:
+    """An encoder of texts given as words, and the vocabulary's size."""
+    encoder = WordEncoder(tokenizer)
+    return PartEncoder(encoder), encoder.backend.get_vocab_size(with_added_tokens=True)
 
 
 def words(text: str | None) -> list[bytes]:

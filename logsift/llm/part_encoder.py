@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Hashable, Sequence
+from itertools import compress
+from operator import not_
 
 import numpy as np
 
@@ -25,16 +27,18 @@ class PartEncoder:
 
     def __call__(self, texts: list[list]) -> list[np.ndarray]:
         """The ids of each text, given as its parts in order."""
-        new = {part for parts in texts for part in parts}
-        if len(self.known) + len(new) > self.limit:
-            self.known = {part: self.known[part] for part in new & self.known.keys()}
-        fresh = [part for part in new if part not in self.known]
+        known = self.known
+        found = [list(map(known.get, parts)) for parts in texts]
+        fresh = list({part for parts, ids in zip(texts, found) for part in compress(parts, map(not_, ids))})
+        if len(known) + len(fresh) > self.limit:
+            self.known = known = {part: known[part] for parts in texts for part in parts if part in known}
         if fresh:
-            self.known.update(
+            known.update(
                 (part, np.array(ids, np.uint32).tobytes()) for part, ids in zip(fresh, self.encode(fresh), strict=True))
-        find = self.known.__getitem__
-        out = [np.frombuffer(b"".join(map(find, parts)), np.uint32) for parts in texts]
+        out = [
+            np.frombuffer(b"".join([own or known[part] for own, part in zip(ids, parts)]), np.uint32)
+            for parts, ids in zip(texts, found)]
         for part in fresh:
             if len(part) > self.LONG:
-                del self.known[part]
+                del known[part]
         return out
