@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logsift.llm import decontamination, packed_tokens, quality, secret_scan, sentencepieces, simhash, spans, warc
+from logsift.llm import decontamination, packed_tokens, personal_data, quality, secret_scan, sentencepieces, simhash, spans, warc
 from logsift.llm.tables import read_corpus, staged
 
 
@@ -89,3 +89,14 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("response.type").alias("record_type"),
         F.col("response.refers_to").alias("refers"),
     ).join(pages_by_record, "refers", "left").drop("refers")
+
+
+def personal_data_in_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data found in each document, by kind, with its positions."""
+    docs = read_corpus(spark, tables_dir, "documents")
+    base = ("email", "ip", "card", "phone")
+    found = personal_data.find_personal_data(docs, "doc_id", "text")
+    return found.select(
+        "doc_id", *(spans.count_of(F.col("found"), kind).alias(f"n_{kind}") for kind in base),
+        F.sha2(spans.listed(spans.of_kinds(F.col("found"), base)), 256).alias("base_sha256"),
+        spans.listed(F.col("found")).alias("spans"))
