@@ -17,6 +17,7 @@ import sys
 
 from logsift.plans import access, feeds, kafka
 from logsift.session import build_session, use_utc
+from logsift.sources.kafka import masked
 
 BATCH_MODULES = (access, kafka, feeds)
 
@@ -65,6 +66,7 @@ def main(argv: list[str] | None = None) -> int:
     topic.add_argument("--out", required=True)
     topic.add_argument("--checkpoint", required=True)
     topic.add_argument("--max-offsets", type=int)
+    topic.add_argument("--watermark", help='e.g. "1 hour"; default keeps all windows in state')
     topic.add_argument("--echo", type=int, default=20, help="alert lines printed per batch")
 
     feed = sub.add_parser("socket-count", help="running error count of a TCP line feed")
@@ -84,7 +86,7 @@ def main(argv: list[str] | None = None) -> int:
         if args.out:
             result.write.parquet(args.out)
         else:
-            result.show(50, truncate=False)
+            masked(result).show(50, truncate=False)
         return 0
 
     from logsift import streaming
@@ -98,7 +100,9 @@ def main(argv: list[str] | None = None) -> int:
         options = profile_options(read_table(spark, args.tables, "broker_profiles"), args.profile)
         records = read_kafka(spark, options, max_offsets_per_trigger=args.max_offsets,
                              min_partitions=spark.sparkContext.defaultParallelism)
-        query = streaming.start_record_alerts(records, args.out, args.checkpoint, echo=args.echo)
+        query = streaming.start_record_alerts(
+            records, args.out, args.checkpoint, watermark=args.watermark, echo=args.echo,
+            topic=options["subscribe"])
     else:
         query = streaming.start_socket_error_count(spark, args.host, args.port)
     query.awaitTermination()

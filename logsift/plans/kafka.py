@@ -56,8 +56,9 @@ def records(spark: SparkSession, tables_dir: str) -> DataFrame:
 def record_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The landed topic replayed as a stream, as the brokers would deliver it."""
     use_utc(spark)
-    return read_landed_records(spark, tables_dir, streaming=True,
-                               file_glob="kafka_records.parquet")
+    # A file stream reads folders or globs; this glob matches the table whether it is
+    # one file or a folder of part files.
+    return read_landed_records(spark, f"{tables_dir.rstrip('/')}/kafka_records.parque[t]", streaming=True)
 
 
 def connect_options(spark: SparkSession, tables_dir: str, profile: str = PROFILE) -> dict[str, str]:

@@ -35,9 +35,8 @@ class BatchLog:
     Empty batches are skipped unless ``skip_empty`` is off (a complete-mode
     result is written even when it is empty).  ``echo`` prints up to that many
     values of ``text_column`` per batch on the driver, like a console feed.
-    ``files_per_batch`` gathers a batch's rows into that many files (a shuffle of
-    the batch's output only), so that a long-running stream of small updates
-    does not leave one file per state partition per batch.
+    ``gather`` lets adaptive execution size the files to a batch's output, so that a
+    stream of small updates does not leave one file per state partition per batch.
     """
 
     def __init__(
@@ -47,14 +46,14 @@ class BatchLog:
         text_column: str = "line",
         echo: int = 0,
         skip_empty: bool = True,
-        files_per_batch: int | None = None,
+        gather: bool = False,
     ) -> None:
         self.path = path
         self.text_path = text_path
         self.text_column = text_column
         self.echo = echo
         self.skip_empty = skip_empty
-        self.files_per_batch = files_per_batch
+        self.gather = gather
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         # Cache first: the emptiness test, the writes and the echo then share one
@@ -63,7 +62,7 @@ class BatchLog:
         try:
             if self.skip_empty and batch.isEmpty():
                 return
-            out = batch.repartition(self.files_per_batch) if self.files_per_batch else batch
+            out = batch.hint("rebalance") if self.gather else batch
             _write_batch(out, self.path, batch_id)
             if self.text_path:
                 (out.select(self.text_column).write.mode("overwrite")

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 # kept as data (Spark's default would also split at "\r").
 LINE_SEP = "\n"
 
+#: A ``maxFileAge`` that skips no file.
+ANY_AGE = "36500d"
+
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """A landed Parquet table ``<tables_dir>/<name>.parquet``."""
@@ -41,20 +44,18 @@ def read_log_files(
     path: str,
     streaming: bool = False,
     max_files: int | None = None,
-    max_file_age: str | None = None,
+    max_file_age: str = ANY_AGE,
 ) -> DataFrame:
     """Text log files under ``path`` as (file_name, value), one row per line.
 
     As a stream, new files are picked up oldest first by modification time,
-    at most ``max_files`` per micro-batch.  The stream remembers files for
-    ``max_file_age`` (Spark's default is a week) behind the newest one it has
-    seen, which bounds the list it checkpoints; a file arriving with an older
-    modification time than that is skipped.  ``path`` may be a glob.
+    at most ``max_files`` per micro-batch.  Restored and backfilled files keep their
+    old modification times, so files of any age are read.  A ``max_file_age`` skips
+    files that much older than the newest one seen, and bounds the list of seen files
+    that the stream checkpoints.  ``path`` may be a glob.
     """
     if streaming:
-        reader = spark.readStream
-        if max_file_age:
-            reader = reader.option("maxFileAge", max_file_age)
+        reader = spark.readStream.option("maxFileAge", max_file_age)
         if max_files:
             reader = reader.option("maxFilesPerTrigger", max_files)
     else:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from logsift.functions import decode_payload
+from logsift.sources.files import ANY_AGE
 
 LOG_TOPIC = "logs"
 
@@ -81,6 +82,19 @@ def profile_options(profiles: DataFrame, profile: str) -> dict[str, str]:
     return dict(rows[0]["options"])
 
 
+def masked(df: DataFrame) -> DataFrame:
+    """``df`` with secrets masked wherever it holds connection settings, safe to show."""
+    def mask(name: str, kind: str) -> Column:
+        if kind == "map<string,string>":
+            return F.transform_values(
+                name, lambda k, v: F.when(k.isin(*SECRET_OPTIONS), F.lit("***")).otherwise(v))
+        return F.when(F.col(name).isNotNull(), F.lit("***"))
+
+    return df.withColumns({
+        name: mask(name, kind) for name, kind in df.dtypes
+        if kind == "map<string,string>" or name.endswith("password")})
+
+
 def redacted(options: dict[str, str]) -> dict[str, str]:
     """The options with secrets masked, safe to log."""
     return {k: ("***" if k in SECRET_OPTIONS else v) for k, v in options.items()}
@@ -118,16 +132,15 @@ def read_landed_records(
     path: str,
     streaming: bool = False,
     max_files: int | None = None,
-    file_glob: str | None = None,
 ) -> DataFrame:
     """A landed copy of the topic in Kafka's record schema, as a table or a stream.
 
-    A stream reads a folder; ``file_glob`` limits it to matching file names.
+    A stream reads a folder or a glob, files of any age included.
     """
     reader = spark.readStream if streaming else spark.read
     reader = reader.schema(KAFKA_SCHEMA)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
+    if streaming:
+        reader = reader.option("maxFileAge", ANY_AGE)
     if streaming and max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(path)

@@ -32,7 +32,7 @@ from logsift.plans.pipelines import (
 )
 from logsift.sinks import AlertTableMerge, BatchLog, start_console, start_publish, to_kafka_records
 from logsift.sinks.outputs import start_text_archive
-from logsift.sources import read_log_files, read_socket_lines
+from logsift.sources import LOG_TOPIC, read_log_files, read_socket_lines
 
 BatchWriter = Callable[[DataFrame, int], None]
 
@@ -55,13 +55,10 @@ def start_batches(
     return stream.start()
 
 
-ALERT_FILES_PER_BATCH = 4
-
-
 def alert_log(out_dir: str, echo: int = 0) -> BatchLog:
     """Alert rows under ``out_dir/alerts`` and alert text under ``out_dir/lines``."""
     return BatchLog(f"{out_dir}/alerts", text_path=f"{out_dir}/lines", echo=echo,
-                    files_per_batch=ALERT_FILES_PER_BATCH)
+                    gather=True)
 
 
 def _log_lines(spark: SparkSession, log_dir: str, max_files: int | None) -> DataFrame:
@@ -97,7 +94,7 @@ def start_file_window_counts(
 ) -> StreamingQuery:
     """Error weight per 5-second window, url and ip, re-emitted whenever it grows."""
     counts = error_windows(error_requests(_log_lines(spark, log_dir, max_files)))
-    writer = BatchLog(out_dir, files_per_batch=ALERT_FILES_PER_BATCH)
+    writer = BatchLog(out_dir, gather=True)
     return start_batches(counts.select(*WINDOW_COUNT_COLUMNS), writer, checkpoint,
                          "update", available_now)
 
@@ -110,7 +107,7 @@ def start_file_bursts(
     counts = error_windows(error_requests(_log_lines(spark, log_dir, max_files)),
                            slide="1 second")
     bursts = counts.where(F.col("error_count") > threshold).select(*WINDOW_COUNT_COLUMNS)
-    writer = BatchLog(out_dir, files_per_batch=ALERT_FILES_PER_BATCH)
+    writer = BatchLog(out_dir, gather=True)
     return start_batches(bursts, writer, checkpoint, "update", available_now)
 
 
@@ -121,7 +118,7 @@ def start_file_error_count(
     """Running count of GET-over-HTTP/1.1 errors, the whole result re-emitted each trigger."""
     total = get_error_count(_log_lines(spark, log_dir, max_files))
     writer = BatchLog(out_dir, text_column="error_count", echo=echo, skip_empty=False,
-                      files_per_batch=1)
+                      gather=True)
     return start_batches(total, writer, checkpoint, "complete", available_now)
 
 
@@ -148,14 +145,14 @@ def start_forward_to_kafka(
 def start_record_alerts(
     records: DataFrame, out_dir: str, checkpoint: str, threshold: int = 1, mode: str = EXACT,
     time_col: str = "record_time", watermark: str | None = None, available_now: bool = False,
-    echo: int = 0,
+    echo: int = 0, topic: str = LOG_TOPIC,
 ) -> StreamingQuery:
     """The log-topic alert job: windows on arrival (record) time, update output, alert log.
 
     Without ``watermark`` every window is kept in state for good; with one,
     windows older than the watermark are evicted.
     """
-    alerts = record_alerts(records, threshold, mode, time_col, watermark=watermark)
+    alerts = record_alerts(records, threshold, mode, time_col, topic, watermark)
     return start_batches(alerts, alert_log(out_dir, echo), checkpoint, "update", available_now)
 
 

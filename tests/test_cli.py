@@ -33,3 +33,13 @@ def test_file_alert_stream_from_the_command_line(spark, tmp_path):
     assert main(args) == 0
     rows = spark.read.parquet(f"{work}/out/alerts").collect()
     assert [(r["url"], r["ip"], r["error_count"]) for r in rows] == [("/signin", "10.0.0.9", 3)]
+
+
+def test_showing_connection_options_prints_no_secret(spark, capfd):
+    tables = data_dir("sf0.001")
+    assert main(["batch", "kafka_connection_options", "--tables", tables]) == 0
+    shown = capfd.readouterr().out
+    secrets = {
+        value for row in spark.read.parquet(f"{tables}/broker_profiles.parquet").collect()
+        for value in (row["password"], row["truststore_password"]) if len(value or "") > 1}
+    assert "***" in shown and secrets and not any(secret in shown for secret in secrets)
