@@ -8,7 +8,18 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logsift.llm import decontamination, packed_tokens, personal_data, quality, secret_scan, sentencepieces, simhash, spans, warc
+from logsift.llm import (
+    decontamination,
+    packed_tokens,
+    personal_data,
+    quality,
+    repeated_text,
+    secret_scan,
+    sentencepieces,
+    simhash,
+    spans,
+    warc,
+)
 from logsift.llm.tables import read_corpus, staged
 
 
@@ -100,3 +111,10 @@ def personal_data_in_documents(spark: SparkSession, tables_dir: str) -> DataFram
         "doc_id", *(spans.count_of(F.col("found"), kind).alias(f"n_{kind}") for kind in base),
         F.sha2(spans.listed(spans.of_kinds(F.col("found"), base)), 256).alias("base_sha256"),
         spans.listed(F.col("found")).alias("spans"))
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each document repeats elsewhere, and a digest of what stays."""
+    docs = read_corpus(spark, tables_dir, "documents")
+    return repeated_text.remove_repeats(docs, "doc_id", "text").select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -80,10 +80,11 @@ def capture_records(row: dict, date: str) -> bytes:
 def write_archives(captures: DataFrame, key: str, url: str, payload: str, date: str = "2026-01-01T00:00:00Z") -> DataFrame:
     """Archive ``captures`` and return the ``path`` of each file."""
     folder = run_dir(captures.sparkSession, "archives")
-    marked = captures.select(
+    # Stored, because record ids follow from row numbers, which must be the same in both readings.
+    marked = staged(captures.select(
         F.col(key).alias("key"), F.col(url).alias("url"), F.monotonically_increasing_id().alias("row"),
         F.coalesce(F.encode(F.col(payload), "UTF-8") if dict(captures.dtypes)[payload] == "string" else F.col(payload),
-                   F.lit(b"")).alias("payload")).withColumn("digest", F.sha2("payload", 256))
+                   F.lit(b"")).alias("payload")).withColumn("digest", F.sha2("payload", 256)), "captures")
     # Stored first, so that a payload shared by very many captures is a join Spark can split.
     first = staged(
         marked.filter(F.octet_length("payload") >= MIN_REVISIT_BYTES).groupBy("digest")
