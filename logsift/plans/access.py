@@ -25,6 +25,7 @@ from logsift.operators import (
     weighted_error_total as weighted_totals,
     window_counts as counts,
 )
+from logsift.operators.sequences import DAY_SECONDS, newest_before, visits, window_end
 from logsift.plans.pipelines import (
     WINDOW_COUNT_COLUMNS,
     alerts,
@@ -199,36 +200,63 @@ def error_rate_per_server_hour(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def late_lines_per_file(spark: SparkSession, tables_dir: str, delay_seconds: int = 10) -> DataFrame:
-    """Per log file, the lines an event-time watermark would drop if the files were streamed.
-
-    Files are taken one per trigger in file_mtime order.  A line of a file is
-    late when its request time is more than ``delay_seconds`` before the newest
-    request time of all files modified strictly earlier, which is what a
-    watermark of that delay on request time drops.  Counts cover parsed lines
-    with a usable time: timed_lines, late_lines and late_requests (weighted).
-    This sizes the watermark of the file alert stream.
+    """Per log file, the error lines an event-time watermark would drop if the files were streamed.
+
+    Files arrive one at a time in file_mtime order.  Only errors are counted in
+    windows, so only they move the watermark, which follows the newest error of all files
+    modified strictly earlier by ``delay_seconds``.  An error is late when its 5-second
+    window ends at or before the watermark.  Counts: error_lines, late_lines and
+    late_requests (weighted), for files with errors.  This sizes the watermark of the file
+    alert stream.
     """
-    timed = parse_requests(access_lines(spark, tables_dir), "value", keep=("file_name", "file_mtime"),
-                           where=lambda f: f["parsed"] & f["event_time"].isNotNull(),
-                           fields=("event_time",))
-    # Per file and second first: a file's rows collapse to at most one row per second
-    # before anything is joined, so even a very large file stays small here.
-    per_second = timed.groupBy("file_name", "file_mtime",
-                               F.unix_seconds("event_time").alias("second")).agg(
-        F.count(F.lit(1)).alias("lines"), F.sum("weight").alias("requests"))
-    per_file = per_second.groupBy("file_name", "file_mtime").agg(F.max("second").alias("newest"))
-    # One row per file, ordered by modification time: the newest time of all earlier files.
-    earlier = Window.orderBy(F.unix_micros("file_mtime")).rangeBetween(Window.unboundedPreceding, -1)
-    thresholds = per_file.select("file_name", (F.max("newest").over(earlier) - delay_seconds)
-                                 .alias("cutoff"))
-    late = F.col("second") < F.col("cutoff")
-    return per_second.join(thresholds, "file_name").groupBy("file_name", "file_mtime").agg(
-        F.sum("lines").cast("bigint").alias("timed_lines"),
+    errors = parse_requests(access_lines(spark, tables_dir), "value", keep=("file_name", "file_mtime"),
+                            where=lambda f: (f["status"] >= 400) & f["event_time"].isNotNull(),
+                            fields=("event_time",))
+    second = F.unix_seconds("event_time")
+    # A file's rows collapse to one per window before anything is joined.
+    windows = errors.groupBy("file_name", "file_mtime", window_end(second).alias("ends")).agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("weight").alias("requests"), F.max(second).alias("second"))
+    files = windows.groupBy("file_name", F.unix_micros("file_mtime").alias("written")).agg(
+        F.max("second").alias("second"))
+    reached = newest_before(files, "written", "second", DAY_SECONDS * 1_000_000).select("file_name", "newest")
+    late = F.col("ends") <= F.col("newest") - delay_seconds
+    return windows.join(reached, "file_name").groupBy("file_name", "file_mtime").agg(
+        F.sum("lines").cast("bigint").alias("error_lines"),
         F.sum(F.when(late, F.col("lines")).otherwise(0)).cast("bigint").alias("late_lines"),
         F.sum(F.when(late, F.col("requests")).otherwise(0)).cast("bigint").alias("late_requests"),
     )
 
 
+def url_error_spikes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """URLs and hours with over five errors and over three times the usual hourly errors.
+
+    Usual is the mean of the 24 hours before.  ``clients`` tells an outage, which hits many,
+    from a single abuser.  Lines ingested twice count once.
+    """
+    errors = _errors(spark, tables_dir).where("event_time IS NOT NULL").select(
+        *KEY, "url", "ip", "event_time", "weight").distinct()
+    # Per client first: this makes the distinct count exact and a hot URL many small groups.
+    hour = F.floor(F.unix_seconds("event_time") / 3600)
+    hours = errors.groupBy("url", hour.alias("hour"), "ip").agg(F.sum("weight").alias("errors")) \
+        .groupBy("url", "hour").agg(F.sum("errors").alias("error_count"), F.count("ip").alias("clients"))
+    day_before = Window.partitionBy("url").orderBy("hour").rangeBetween(-24, -1)
+    usual = hours.withColumn("before", F.coalesce(F.sum("error_count").over(day_before), F.lit(0)))
+    return usual.where("error_count > 5 AND 8 * error_count > before").select(
+        "url", F.timestamp_seconds(F.col("hour") * 3600).alias("hour_start"),
+        F.col("error_count").cast("bigint").alias("error_count"), (F.col("before") / 24.0).cast("double").alias("usual_count"), "clients")
+
+
+def client_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each client's visits over all servers, with their errors and whether they ended in one.
+
+    A visit ends when over 30 minutes pass without a request.  Lines ingested twice count once.
+    """
+    timed = parse_requests(access_lines(spark, tables_dir), "value", keep=KEY,
+                           where=lambda f: f["parsed"] & f["event_time"].isNotNull(),
+                           fields=("ip", "event_time", "status"))
+    return visits(timed.select(*KEY, "ip", "event_time", "status", "weight").distinct())
+
+
 def parse_quality_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per log file: lines, parsed, wrappers, parsed without a time, requests."""
     return parse_quality(_requests(spark, tables_dir))
@@ -253,6 +281,7 @@ def render_short_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 __all__ = [
+    "client_visits",
     "error_alerts_readme_threshold",
     "error_bursts",
     "error_frequency_ip",
@@ -276,6 +305,7 @@ __all__ = [
     "request_triples",
     "unparsed_lines",
     "unwrap_repeats_body_only",
+    "url_error_spikes",
     "weighted_error_total",
     "window_counts",
 ]

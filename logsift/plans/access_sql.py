@@ -163,24 +163,60 @@ FROM requests WHERE parsed AND event_time IS NOT NULL
 GROUP BY server, hour"""
 
 LATE_LINES_PER_FILE_SQL = f"""WITH {_REQUESTS},
-timed AS (
+failures AS (
   SELECT r.file_name, a.file_mtime, r.weight, epoch(r.event_time) AS second
   FROM requests r JOIN (SELECT DISTINCT file_name, line_no, file_mtime FROM access_lines) a
     USING (file_name, line_no)
-  WHERE r.parsed AND r.event_time IS NOT NULL
+  WHERE r.parsed AND r.status >= 400 AND r.event_time IS NOT NULL
 ),
-files AS (SELECT file_name, max(file_mtime) AS file_mtime, max(second) AS newest FROM timed GROUP BY file_name),
+files AS (SELECT file_name, max(file_mtime) AS file_mtime, max(second) AS newest FROM failures GROUP BY file_name),
 cutoffs AS (
   SELECT f.file_name, f.file_mtime,
          (SELECT max(e.newest) FROM files e WHERE e.file_mtime < f.file_mtime) - 10 AS cutoff
   FROM files f
 )
-SELECT t.file_name, c.file_mtime, CAST(count(*) AS BIGINT) AS timed_lines,
-       CAST(count(*) FILTER (WHERE t.second < c.cutoff) AS BIGINT) AS late_lines,
-       CAST(coalesce(sum(t.weight) FILTER (WHERE t.second < c.cutoff), 0) AS BIGINT) AS late_requests
-FROM timed t JOIN cutoffs c USING (file_name)
+SELECT t.file_name, c.file_mtime, CAST(count(*) AS BIGINT) AS error_lines,
+       CAST(count(*) FILTER (WHERE floor(t.second / 5) * 5 + 5 <= c.cutoff) AS BIGINT) AS late_lines,
+       CAST(coalesce(sum(t.weight) FILTER (WHERE floor(t.second / 5) * 5 + 5 <= c.cutoff), 0) AS BIGINT) AS late_requests
+FROM failures t JOIN cutoffs c USING (file_name)
 GROUP BY t.file_name, c.file_mtime"""
 
+URL_ERROR_SPIKES_SQL = f"""WITH {_REQUESTS},
+lines AS (
+  SELECT DISTINCT file_name, line_no, url, ip, weight, date_trunc('hour', timezone('UTC', event_time)) AS hour
+  FROM requests WHERE parsed AND status >= 400 AND event_time IS NOT NULL
+),
+hours AS (
+  SELECT url, hour, sum(weight) AS errors, count(DISTINCT ip) AS clients FROM lines GROUP BY url, hour
+),
+usual AS (
+  SELECT h.*, coalesce((SELECT sum(b.errors) FROM hours b WHERE b.url = h.url
+                        AND b.hour < h.hour AND b.hour >= h.hour - INTERVAL 24 HOUR), 0) / 24 AS usual
+  FROM hours h
+)
+SELECT url, timezone('UTC', hour) AS hour_start, CAST(errors AS BIGINT) AS error_count,
+       CAST(usual AS DOUBLE) AS usual_count, clients
+FROM usual WHERE errors > 5 AND errors > 3 * usual"""
+
+CLIENT_VISITS_SQL = f"""WITH {_REQUESTS},
+lines AS (
+  SELECT DISTINCT file_name, line_no, ip, event_time, status, weight
+  FROM requests WHERE parsed AND event_time IS NOT NULL
+),
+gaps AS (
+  SELECT *, epoch(event_time) - lag(epoch(event_time)) OVER (PARTITION BY ip ORDER BY event_time) AS gap FROM lines
+),
+numbered AS (
+  SELECT *, count(*) FILTER (WHERE gap > 1800) OVER (
+    PARTITION BY ip ORDER BY event_time RANGE UNBOUNDED PRECEDING) AS visit
+  FROM gaps
+),
+ends AS (SELECT *, max(event_time) OVER (PARTITION BY ip, visit) AS visit_end FROM numbered)
+SELECT ip, min(event_time) AS visit_start, visit_end, CAST(sum(weight) AS BIGINT) AS requests,
+       CAST(coalesce(sum(weight) FILTER (WHERE status >= 400), 0) AS BIGINT) AS errors,
+       bool_or(status >= 400 AND event_time = visit_end) AS ended_in_error
+FROM ends GROUP BY ip, visit, visit_end"""
+
 PARSE_QUALITY_PER_FILE_SQL = f"""WITH {_REQUESTS}
 SELECT file_name, CAST(count(*) AS BIGINT) AS lines,
        CAST(count(*) FILTER (WHERE parsed) AS BIGINT) AS parsed,
@@ -277,6 +313,8 @@ ACCESS_SQL = {
     "parse_quality_per_file": PARSE_QUALITY_PER_FILE_SQL,
     "error_rate_per_server_hour": ERROR_RATE_PER_SERVER_HOUR_SQL,
     "late_lines_per_file": LATE_LINES_PER_FILE_SQL,
+    "url_error_spikes": URL_ERROR_SPIKES_SQL,
+    "client_visits": CLIENT_VISITS_SQL,
     "render_combined_lines": RENDER_COMBINED_LINES_SQL,
     "render_short_lines": RENDER_SHORT_LINES_SQL,
 }

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from logsift.functions import EXACT, LEGACY
 from logsift.operators import over_threshold, parse_requests, window_counts, with_arrival_time
+from logsift.operators.sequences import newest_before, window_end
 from logsift.plans.pipelines import (
     ALERT_COLUMNS,
     ALERT_KEYS,
@@ -33,15 +34,26 @@ from logsift.sources import (
     read_table,
     spread,
 )
-from logsift.sources.kafka import redacted
 from logsift.sources.files import LINE_SEP
-from logsift.streaming.jobs import start_record_alerts, start_record_archive, start_record_frequency
+from logsift.sources.kafka import redacted, topic_records
+from logsift.streaming.jobs import (
+    start_record_alerts,
+    start_record_archive,
+    start_record_frequency,
+    start_record_ingest,
+)
 
 RECORD_KEY = ("partition", "offset", "record_time")
 REQUEST_COLUMNS = ("ip", "event_time", "method", "url", "status", "size", "referer",
                    "user_agent", "parsed", "weight")
+INGESTED = ("partition int, offset bigint, record_time timestamp, line string, ip string, event_time timestamp, "
+            "method string, url string, status int, size bigint, referer string, user_agent string, "
+            "parsed boolean, weight int, log_date date")
 PROFILE = "prod"
 
+#: Offsets of a partition that one task scans for earlier records.
+OFFSETS_TOGETHER = 1 << 16
+
 
 def _records_path(tables_dir: str) -> str:
     return f"{tables_dir.rstrip('/')}/kafka_records.parquet"
@@ -160,6 +172,44 @@ def stream_error_frequency_url(spark: SparkSession, tables_dir: str) -> DataFram
     return _stream_frequency(spark, tables_dir, ("url",))
 
 
+def stream_ingest_kafka_requests(spark: SparkSession, tables_dir: str, from_brokers: bool = False) -> DataFrame:
+    """Ingest the log topic into a request table and a quarantine by day; both, read back together.
+
+    ``from_brokers`` ingests the live topic until stopped; otherwise its landed copy is worked off.
+    """
+    folder = run_dir(spark, "kafka_ingest")
+    start_record_ingest(topic_stream(spark, tables_dir, from_brokers=from_brokers), f"{folder}/out",
+                        f"{folder}/checkpoint", available_now=not from_brokers).awaitTermination()
+    filed = [read_batches(spark, f"{folder}/out/{table}", INGESTED).withColumn("log_date", F.col("log_date").cast("date"))
+             for table in ("requests", "quarantine")]
+    return filed[0].unionByName(filed[1]).select(
+        *RECORD_KEY, "log_date", "line", "parsed", *[c for c in REQUEST_COLUMNS if c != "parsed"])
+
+
+def kafka_late_records(spark: SparkSession, tables_dir: str, delay_seconds: int = 10) -> DataFrame:
+    """Per topic partition, the errors that a watermark on request time would drop.
+
+    Records count one at a time in offset order.  ``needed_seconds`` is the smallest delay
+    that would drop none.
+    """
+    topic = records(spark, tables_dir)
+    second = F.unix_seconds("event_time")
+    errors = record_errors(topic).where("event_time IS NOT NULL").select(
+        "partition", "offset", "weight", second.alias("second"), window_end(second).alias("ends"))
+    # How far the newest earlier error lies beyond the end of this one's window.
+    behind = F.col("newest") - F.col("ends")
+    late = F.coalesce(behind >= delay_seconds, F.lit(False))
+    counted = newest_before(errors, "offset", "second", OFFSETS_TOGETHER, ("partition",)).groupBy("partition").agg(
+        F.count(F.lit(1)).alias("error_records"), F.count_if(late).alias("late_records"),
+        F.sum(F.when(late, F.col("weight")).otherwise(0)).alias("late_requests"),
+        F.greatest(F.max(behind) + 1, F.lit(0)).alias("needed_seconds"))
+    every = topic_records(topic).groupBy("partition").agg(F.count(F.lit(1)).alias("records"))
+    counted = counted.withColumnRenamed("partition", "_partition")
+    return every.join(counted, F.col("partition").eqNullSafe(F.col("_partition")), "left").select("partition", *[
+        F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
+        for c in ("error_records", "late_records", "late_requests", "needed_seconds")])
+
+
 def stream_archive_kafka_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archive every line of the log topic as text, then read the archive back."""
     folder = run_dir(spark, "kafka_archive")
@@ -176,6 +226,7 @@ __all__ = [
     "kafka_error_alerts",
     "kafka_error_alerts_legacy",
     "kafka_event_time_alerts",
+    "kafka_late_records",
     "kafka_unparsed_records",
     "land_kafka_lines",
     "parse_kafka_requests",
@@ -183,5 +234,6 @@ __all__ = [
     "stream_archive_kafka_lines",
     "stream_error_frequency_ip",
     "stream_error_frequency_url",
+    "stream_ingest_kafka_requests",
     "topic_stream",
 ]

@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from logsift.functions import EXACT
 from logsift.operators import (
@@ -70,6 +71,18 @@ def line_alerts(lines: DataFrame, threshold: int = 1, mode: str = EXACT,
     return alerts(error_requests(lines, "value", mode), threshold, watermark=watermark)
 
 
+def dated_ahead(time_col: str = "event_time", written: str = "file_mtime") -> Column:
+    """Whether a request claims a time after its line was written."""
+    return F.coalesce(F.col(time_col) > F.col(written), F.lit(False))
+
+
+def punctual_alerts(lines: DataFrame, watermark: str, threshold: int = 1, mode: str = EXACT) -> DataFrame:
+    """``line_alerts`` with a watermark that no request dated ahead of its file can move."""
+    errs = error_requests(lines, "value", mode, keep=("file_mtime",))
+    errs = errs.observe("clock_skew", F.count_if(dated_ahead()).alias("ahead")).where(~dated_ahead())
+    return alerts(errs, threshold, watermark=watermark)
+
+
 def log_lines(records: DataFrame, topic: str = LOG_TOPIC) -> DataFrame:
     """Records of the log topic as (partition, offset, record_time, line)."""
     return decode_records(topic_records(records, topic))

@@ -8,8 +8,7 @@ A reader takes, per date, the newest version.  So a batch costs the alerts of
 the dates it touches, not the whole table; merging by maximum makes a replayed
 batch id rewrite the same version with the same rows.  The writer lists the
 table once when it starts and then keeps the newest version of each date in
-memory (one entry per date), reading exactly the partitions it merges with.  On a table format with
-``MERGE INTO`` the same rule is one statement (see ``MERGE_SQL``).
+memory (one entry per date), reading exactly the partitions it merges with.
 """
 
 from __future__ import annotations
@@ -25,15 +24,6 @@ from logsift.sinks.batch_log import final_per_key
 VERSION_COLUMN = "version"
 DATE_COLUMN = "window_date"
 
-# The merge rule for a table format that supports MERGE INTO.
-MERGE_SQL = """
-MERGE INTO {table} AS t
-USING {batch} AS s
-ON t.window_start = s.window_start AND t.url = s.url AND t.ip = s.ip
-WHEN MATCHED AND s.error_count > t.error_count THEN UPDATE SET *
-WHEN NOT MATCHED THEN INSERT *
-"""
-
 
 def _versions(spark: SparkSession, path: str) -> DataFrame | None:
     try:

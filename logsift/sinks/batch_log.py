@@ -19,12 +19,13 @@ from logsift.sources.files import LINE_SEP
 BATCH_COLUMN = "batch_id"
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, path: str, batch_id: int, by: Sequence[str] = ()) -> None:
+    """Write one micro-batch, divided by ``by``, in place of an earlier try of the same batch."""
     (
         df.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BATCH_COLUMN)
+        .partitionBy(BATCH_COLUMN, *by)
         .parquet(path)
     )
 
@@ -63,7 +64,7 @@ class BatchLog:
             if self.skip_empty and batch.isEmpty():
                 return
             out = batch.hint("rebalance") if self.gather else batch
-            _write_batch(out, self.path, batch_id)
+            write_batch(out, self.path, batch_id)
             if self.text_path:
                 (out.select(self.text_column).write.mode("overwrite")
                  .option("lineSep", LINE_SEP).text(f"{self.text_path}/{BATCH_COLUMN}={batch_id}"))
@@ -91,6 +92,12 @@ def latest_batch(spark: SparkSession, path: str, schema: str | None = None) -> D
     return logged.where(F.col(BATCH_COLUMN) == F.lit(newest)).drop(BATCH_COLUMN)
 
 
+def latest_total(spark: SparkSession, path: str, column: str = "error_count") -> DataFrame:
+    """The newest total of a complete-mode count: one row, 0 before the first batch."""
+    newest = latest_batch(spark, path, f"{column} bigint")
+    return newest.agg(F.coalesce(F.max(column), F.lit(0)).cast("bigint").alias(column))
+
+
 def final_per_key(emitted: DataFrame, keys: Sequence[str], order: str = "error_count") -> DataFrame:
     """For re-emitted aggregates: per key, the row with the largest ``order`` value.
 

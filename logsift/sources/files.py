@@ -46,7 +46,7 @@ def read_log_files(
     max_files: int | None = None,
     max_file_age: str = ANY_AGE,
 ) -> DataFrame:
-    """Text log files under ``path`` as (file_name, value), one row per line.
+    """Text log files under ``path`` as (file_name, file_mtime, value), one row per line.
 
     As a stream, new files are picked up oldest first by modification time,
     at most ``max_files`` per micro-batch.  Restored and backfilled files keep their
@@ -61,4 +61,5 @@ def read_log_files(
     else:
         reader = spark.read
     lines = reader.option("lineSep", LINE_SEP).text(path)
-    return lines.select(F.col("_metadata.file_path").alias("file_name"), "value")
+    return lines.select(F.col("_metadata.file_path").alias("file_name"),
+                        F.col("_metadata.file_modification_time").alias("file_mtime"), "value")

@@ -22,15 +22,18 @@ from logsift.operators import error_frequency, parse_requests
 from logsift.plans.pipelines import (
     ALERT_COLUMNS,
     WINDOW_COUNT_COLUMNS,
+    dated_ahead,
     error_requests,
     error_windows,
     frequency_columns,
     get_error_count,
     line_alerts,
     log_lines,
+    punctual_alerts,
     record_alerts,
 )
 from logsift.sinks import AlertTableMerge, BatchLog, start_console, start_publish, to_kafka_records
+from logsift.sinks.batch_log import write_batch
 from logsift.sinks.outputs import start_text_archive
 from logsift.sources import LOG_TOPIC, read_log_files, read_socket_lines
 
@@ -82,12 +85,25 @@ def start_file_alerts(
 
     Without a watermark, late lines still update their window (state is never
     evicted); with one, windows older than the watermark are dropped, and
-    ``output_mode="append"`` emits each alert once, when its window closes.
+    ``output_mode="append"`` emits each alert once, when its window closes.  With a
+    watermark, errors dated ahead of their file's modification time are left out: one
+    wrong clock would close the windows of every other server.  They are counted as
+    ``ahead`` in the query's progress, and ``start_clock_skew_log`` keeps them.
     """
-    alerts = line_alerts(_log_lines(spark, log_dir, max_files), threshold, mode, watermark)
+    lines = _log_lines(spark, log_dir, max_files)
+    alerts = punctual_alerts(lines, watermark, threshold, mode) if watermark else line_alerts(lines, threshold, mode)
     return start_batches(alerts, alert_log(out_dir, echo), checkpoint, output_mode, available_now)
 
 
+def start_clock_skew_log(
+    spark: SparkSession, log_dir: str, out_dir: str, checkpoint: str,
+    max_files: int | None = 16, available_now: bool = False,
+) -> StreamingQuery:
+    """The errors dated ahead of their file, which alert streams with a watermark leave out."""
+    errs = error_requests(_log_lines(spark, log_dir, max_files), keep=("file_name", "file_mtime"))
+    return start_batches(errs.where(dated_ahead()), BatchLog(out_dir, gather=True), checkpoint, "append", available_now)
+
+
 def start_file_window_counts(
     spark: SparkSession, log_dir: str, out_dir: str, checkpoint: str,
     max_files: int | None = 16, available_now: bool = False,
@@ -116,10 +132,7 @@ def start_file_error_count(
     max_files: int | None = 16, available_now: bool = False, echo: int = 1,
 ) -> StreamingQuery:
     """Running count of GET-over-HTTP/1.1 errors, the whole result re-emitted each trigger."""
-    total = get_error_count(_log_lines(spark, log_dir, max_files))
-    writer = BatchLog(out_dir, text_column="error_count", echo=echo, skip_empty=False,
-                      gather=True)
-    return start_batches(total, writer, checkpoint, "complete", available_now)
+    return start_error_count(_log_lines(spark, log_dir, max_files), out_dir, checkpoint, available_now, echo)
 
 
 def start_alert_table(
@@ -168,6 +181,30 @@ def start_record_frequency(
     return start_batches(rates, writer, checkpoint, "complete", available_now)
 
 
+def start_record_ingest(
+    records: DataFrame, out_dir: str, checkpoint: str, available_now: bool = False,
+    topic: str = LOG_TOPIC,
+) -> StreamingQuery:
+    """Parse each record of ``topic`` once and file it by UTC day of its record time.
+
+    Requests go to ``out_dir/requests``, everything else to ``out_dir/quarantine``.  A
+    retried batch replaces its own rows in both.
+    """
+    parsed = parse_requests(log_lines(records, topic), "line", keep=("partition", "offset", "record_time", "line"))
+    dated = parsed.drop("wrapper").withColumn("log_date", F.to_date("record_time"))
+
+    def file_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            for table, rows in (("requests", F.col("parsed")), ("quarantine", ~F.col("parsed"))):
+                write_batch(batch.where(rows).hint("rebalance", "log_date"), f"{out_dir}/{table}", batch_id,
+                            by=("log_date",))
+        finally:
+            batch.unpersist()
+
+    return start_batches(dated, file_batch, checkpoint, "append", available_now)
+
+
 def start_record_archive(
     records: DataFrame, archive_dir: str, checkpoint: str, available_now: bool = False,
 ) -> StreamingQuery:
@@ -177,6 +214,13 @@ def start_record_archive(
                               available_now=available_now)
 
 
+def start_error_count(lines: DataFrame, out_dir: str, checkpoint: str,
+                      available_now: bool = False, echo: int = 1) -> StreamingQuery:
+    """Running count of GET-over-HTTP/1.1 errors in ``lines``, printed and logged whole on every trigger."""
+    writer = BatchLog(out_dir, text_column="error_count", echo=echo, skip_empty=False, gather=True)
+    return start_batches(get_error_count(lines), writer, checkpoint, "complete", available_now)
+
+
 def start_socket_error_count(spark: SparkSession, host: str = "localhost",
                              port: int = 9999) -> StreamingQuery:
     """Running error count of the TCP feed, printed whole on every trigger.
@@ -191,6 +235,8 @@ __all__ = [
     "alert_log",
     "start_alert_table",
     "start_batches",
+    "start_clock_skew_log",
+    "start_error_count",
     "start_file_alerts",
     "start_file_bursts",
     "start_file_error_count",
@@ -199,5 +245,6 @@ __all__ = [
     "start_record_alerts",
     "start_record_archive",
     "start_record_frequency",
+    "start_record_ingest",
     "start_socket_error_count",
 ]

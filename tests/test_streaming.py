@@ -19,7 +19,7 @@ from logsift.sources import read_log_files
 from logsift.streaming import start_alert_table, start_file_alerts
 
 BASE = dt.datetime(2026, 3, 2, 0, 0, 0, tzinfo=dt.timezone.utc)
-MTIME = 1_772_000_000
+MTIME = 1_773_000_000  # after the last line was logged
 
 
 def _line(second, ip="10.0.0.7", url="/signin", status=401):
