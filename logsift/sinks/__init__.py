@@ -1,6 +1,6 @@
 """Where results go: retry-safe batch logs, merged alert tables, archives, Kafka, console."""
 
-from logsift.sinks.alert_table import MERGE_SQL, AlertTableMerge, read_alert_table
+from logsift.sinks.alert_table import AlertTableMerge, read_alert_table
 from logsift.sinks.batch_log import BatchLog, final_per_key, latest_batch, read_batches
 from logsift.sinks.outputs import (
     append_archive,
@@ -14,7 +14,6 @@ from logsift.sinks.outputs import (
 )
 
 __all__ = [
-    "MERGE_SQL",
     "AlertTableMerge",
     "BatchLog",
     "append_archive",

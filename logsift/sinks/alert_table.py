@@ -17,21 +17,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
-from logsift.sinks.batch_log import final_per_key
+from logsift.sinks.batch_log import final_per_key, stored
 
 VERSION_COLUMN = "version"
 DATE_COLUMN = "window_date"
 
 
-def _versions(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 def current_version(
     spark: SparkSession, path: str, before: int | None = None, dates: Sequence | None = None,
 ) -> DataFrame | None:
@@ -39,7 +31,7 @@ def current_version(
 
     ``dates`` limits the read to those partitions.  The result keeps ``window_date``.
     """
-    versions = _versions(spark, path)
+    versions = stored(spark, path)
     if versions is None:
         return None
     if before is not None:
@@ -66,7 +58,7 @@ class AlertTableMerge:
     def _newest_versions(self, spark: SparkSession, batch_id: int) -> dict:
         """Newest version per date older than ``batch_id``, listed once per writer."""
         if self._newest is None:
-            versions = _versions(spark, self.path)
+            versions = stored(spark, self.path)
             self._newest = {} if versions is None else {
                 r[DATE_COLUMN]: r[VERSION_COLUMN]
                 for r in versions.where(F.col(VERSION_COLUMN) < batch_id)

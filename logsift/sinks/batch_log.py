@@ -10,9 +10,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from logsift.sources.files import LINE_SEP
 
@@ -75,14 +75,24 @@ class BatchLog:
             batch.unpersist()
 
 
-def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """All logged batches, with their ``batch_id``; empty (with ``schema``) if none yet."""
+def stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None before anything was written there."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
-        if schema is None:
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise
+        return None
+
+
+def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """All logged batches, with their ``batch_id``; empty (with ``schema``) if none yet."""
+    batches = stored(spark, path)
+    if batches is None:
+        if schema is None:
+            raise FileNotFoundError(f"no batches at {path}")
         return spark.createDataFrame([], f"{schema}, {BATCH_COLUMN} bigint")
+    return batches
 
 
 def latest_batch(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
