@@ -1,18 +1,23 @@
 r"""Personal data: patterns propose spans, boosted trees judge the doubtful ones.
 
 The base kinds (e-mail and IP addresses, card and phone numbers) have strict patterns and
-checks, and every match that passes is kept.  A looser generator proposes whatever else is
-written like a number people give out.  Gradient-boosted trees score each proposal by its
-format (digits, separators, check digit) and the words before it, and proposals above a
-threshold are added.
-
-The trees learn from proposals that the base kinds decide: those that a base match confirms
-and those that none does.  They are fitted on ``TRAINING_ROWS`` proposals at most, in hash
-order, and the threshold is set on held-out ones so that ``PRECISION`` of the accepted are
-confirmed.  Everything runs as native expressions and Spark's own trees.
-
-Defined cases: a NULL or empty text has no spans.  Without proposals of both sorts there is
-nothing to learn, and only base spans are returned.  Spans are [start, end) in code points.
+checks, and every match that passes is kept.  Looser generators, which may overlap, propose
+e-mail addresses in words ("jane at example dot com"), national phone numbers, and whatever
+else is written like a number people give out.  Gradient-boosted trees score each proposal by
+its format and the words before it, and proposals above a threshold are added.
+
+The trees learn from proposals that are decided: a base match confirms them, or their form
+refutes them (dates, parts of identifiers, too many digits, prose around "at").  They judge
+the others.  They do not see what confirms: country prefixes are cut off, an address with a sign
+looks like one in words, and neither the check digit nor adjoining letters are features.  So
+an open proposal scores like the confirmed ones that share its layout and context.  The trees are
+fitted on ``TRAINING_ROWS`` decided proposals at most, in hash order, and the threshold is set
+on held-out ones so that ``PRECISION`` of the accepted are confirmed.  Everything runs as
+native expressions and Spark's own trees.
+
+Defined cases: a NULL or empty text has no spans.  Without decided proposals of both sorts
+there is nothing to learn, and only base spans are returned.  Spans are [start, end) in code
+points.
 """
 
 from __future__ import annotations
@@ -34,30 +39,45 @@ CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 NUMBER = r"[+(]?[0-9][\x20()./0-9-]{6,}[0-9]"
 
-KINDS = ("email", "ip", "card", "phone", "number")
+#: "At" and "dot" as signs, in brackets, or as words between blanks.
+AT_WORD, DOT_WORD = "(?i:at|arroba|arobase)", "(?i:dot|punkt|punto|point)"
+AT = rf"(?:\x20?[(\[{{<]\x20?(?:{AT_WORD}|@)\x20?[)\]}}>]\x20?|\x20{AT_WORD}\x20|\x20?@\x20?)"
+DOT = rf"(?:\x20?[(\[{{<]\x20?(?:{DOT_WORD}|\.)\x20?[)\]}}>]\x20?|\x20{DOT_WORD}\x20|\.)"
+WRITTEN = rf"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++{AT}[A-Za-z0-9-]++(?:{DOT}[A-Za-z0-9-]++)++"
+#: An area code in brackets, with a leading zero or of three digits, then groups of digits.
+NATIONAL = (r"(?<![0-9+(])(?<![0-9][./-])(?:\([0-9]{2,5}\)|0[0-9]{1,4}|[2-9][0-9]{2}(?=[\x20.-]))"
+            r"[\x20./-]{0,2}[0-9]{2,8}(?:[\x20./-][0-9]{2,8}){0,4}(?![0-9])")
+
+KINDS = ("email", "ip", "card", "phone", "written", "national", "number")
 TRAINING_ROWS = 20_000
 PRECISION = 0.99
 CONTEXT = 24
 
-#: Words that announce a number to call or to pay with.
+DATE = r"^(?:[0-9]{4}([./-])[0-9]{1,2}\1[0-9]{1,2}|[0-9]{1,2}([./-])[0-9]{1,2}\2[0-9]{4})(?![0-9])"
+
+#: Words that announce a number to call or to pay with, or an address to write to.
 CALL_WORDS = "phone|tel|call|mobile|fax|ring|whatsapp|telefon|móvil|téléphone"
 PAY_WORDS = "card|visa|master|pay|credit|karte|tarjeta|carte"
+MAIL_WORDS = "mail|write|contact|reach|schreib|kontakt|correo|escrib|courriel|écri"
 
 
 def matches(text: Column, pattern: str, kind: str) -> Column:
-    """All matches as structs of start, rank, end, kind, value and the text just before."""
-    none = F.array().cast("array<struct<start:int,rank:int,end:int,kind:string,value:string,before:string>>")
+    """All matches as structs of start, rank, end, kind, value, the text just before and the character after."""
+    none = F.array().cast("array<struct<start:int,rank:int,end:int,kind:string,value:string,before:string,after:string>>")
 
     def step(a: Column, part: Column) -> Column:
         start = a["at"] + F.length(part["gap"])
         end = start + F.length(part["value"])
         span = F.struct(
             start.alias("start"), F.lit(KINDS.index(kind)).alias("rank"), end.alias("end"), F.lit(kind).alias("kind"),
-            part["value"].alias("value"), F.right(part["gap"], F.lit(CONTEXT)).alias("before"))
+            part["value"].alias("value"), F.right(part["gap"], F.lit(CONTEXT)).alias("before"),
+            F.left(part["next"], F.lit(1)).alias("after"))
         return F.struct(F.coalesce(end, start).alias("at"), F.when(
             part["value"].isNull(), a["out"]).otherwise(F.concat(a["out"], F.array(span))).alias("out"))
 
-    parts = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("value"))
+    values = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    parts = let(F.split(text, pattern, -1), lambda gaps: F.arrays_zip(
+        gaps.alias("gap"), F.slice(gaps, 2, F.size(gaps)).alias("next"), values.alias("value")))
     return F.aggregate(parts, F.struct(F.lit(0).alias("at"), none.alias("out")), step, lambda a: a["out"])
 
 
@@ -81,28 +101,52 @@ def base_spans(text: Column) -> Column:
     return F.when(text.rlike("[0-9@]"), F.sort_array(found)).otherwise(F.array())
 
 
+def proposed_spans(text: Column) -> Column:
+    """What the looser generators find."""
+    right_length = lambda s: F.length(digits(s["value"])).between(7, 15)
+    return F.concat(
+        F.when(text.rlike(rf"@|\b{AT_WORD}\b"), matches(text, WRITTEN, "written")).otherwise(F.array()),
+        F.when(text.rlike("[0-9]{2}"), F.concat(
+            F.filter(matches(text, NATIONAL, "national"), right_length), matches(text, NUMBER, "number"))).otherwise(F.array()))
+
+
+def marked(span: Column) -> Column:
+    """Whether an address in words has what prose has not: a sign, a bracket, a "dot", or a name like jo.roe or jo7."""
+    return span["value"].rlike(rf"[@(\[{{<]|\x20{DOT_WORD}\x20|^[A-Za-z][^\x20]*(?:[._][A-Za-z0-9]|[0-9])")
+
+
+def refuted(span: Column) -> Column:
+    """Whether the form of a proposal tells that it is something else."""
+    value = span["value"]
+    prose = ~marked(span) & ~F.lower(span["before"]).rlike(MAIL_WORDS)
+    other = value.rlike(DATE) | span["before"].rlike(r"\w$") | F.coalesce(span["after"].rlike(r"^\w"), F.lit(False)) \
+        | (F.length(digits(value)) > 15)
+    return F.when(span["kind"] == "written", prose).otherwise(other)
+
+
 def features(span: Column) -> dict[str, Column]:
-    """Format and context of a proposal."""
-    value, before = span["value"], F.lower(span["before"])
+    """Layout and context of a proposal, without what confirms it."""
+    written, before = span["kind"] == "written", F.lower(span["before"])
+    # The layout of an address says nothing; that of a number counts from the area code on.
+    value = F.when(written, "").otherwise(F.regexp_replace(span["value"], r"^\+(?:[0-9]{1,3}[\x20./-]+)?", ""))
     count = lambda characters: F.length(value) - F.length(F.translate(value, characters, ""))
-    number = digits(value)
     return {
-        "length": F.length(value), "digits": F.length(number), "plus": F.startswith(value, F.lit("+")).cast("int"),
+        "written": written.cast("int"), "marked": (written & marked(span)).cast("int"),
+        "length": F.length(value), "digits": F.length(digits(value)),
         "dots": count("."), "blanks": count(" "), "dashes": count("-"), "brackets": count("()"), "slashes": count("/"),
-        "groups": F.size(F.split(value, "[^0-9]+")), "check_digit": F.call_function("luhn_check", number).cast("int"),
-        "call_words": before.rlike(CALL_WORDS).cast("int"), "pay_words": before.rlike(PAY_WORDS).cast("int"),
-        "in_word": before.rlike(r"\w$").cast("int"),
+        "groups": F.size(F.split(value, "[^0-9]+")), "call_words": before.rlike(CALL_WORDS).cast("int"),
+        "pay_words": before.rlike(PAY_WORDS).cast("int"), "mail_words": before.rlike(MAIL_WORDS).cast("int"),
     }
 
 
 def _judged(proposals: DataFrame) -> DataFrame | None:
-    """Proposals that no base span confirms and the trees accept."""
+    """Open proposals that the trees accept."""
     names = list(features(F.col("span")))
     table = VectorAssembler(inputCols=names, outputCol="features").transform(
-        proposals.select("row", "span", "confirmed", *(c.cast("double").alias(n) for n, c in features(F.col("span")).items())))
+        proposals.select("row", "span", "label", *(c.cast("double").alias(n) for n, c in features(F.col("span")).items())))
     order = F.xxhash64("span.value", "span.before", "row")
     sample = staged(
-        table.select("features", F.col("confirmed").cast("double").alias("label"), order.alias("order"))
+        table.filter("label IS NOT NULL").select("features", "label", order.alias("order"))
         .orderBy("order").limit(TRAINING_ROWS).withColumn("held_out", F.pmod("order", F.lit(4)) == 0), "proposals")
     labels = sample.groupBy("held_out").agg(F.min("label"), F.max("label")).collect()
     if len(labels) < 2 or any(low == high for _, low, high in labels):
@@ -116,22 +160,22 @@ def _judged(proposals: DataFrame) -> DataFrame | None:
         right += label
         if right >= PRECISION * n and (n == len(held) or held[n][0] < score):
             threshold = score
-    return model.transform(table.filter("NOT confirmed")).select("row", "span", chance).filter(F.col("chance") >= threshold)
+    return model.transform(table.filter("label IS NULL")).select("row", "span", chance).filter(F.col("chance") >= threshold)
 
 
 def find_personal_data(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     """``doc_id`` and ``found``: spans of all kinds, by start, then kind; one row per document."""
 
     def spans(value: Column) -> Column:
-        numbers = F.when(value.rlike("[0-9]{2}"), matches(value, NUMBER, "number")).otherwise(F.array())
-        return F.struct(base_spans(value).alias("base"), numbers.alias("numbers"))
+        return F.struct(base_spans(value).alias("base"), proposed_spans(value).alias("proposed"))
 
     rows = staged(
         docs.select(F.col(doc_id).alias("doc_id"), F.monotonically_increasing_id().alias("row"),
                     let(F.coalesce(F.col(text), F.lit("")), spans).alias("s")).select("doc_id", "row", "s.*"), "spans")
     overlaps = lambda span: F.exists("base", lambda b: (b["start"] < span["end"]) & (span["start"] < b["end"]))
-    proposals = rows.filter(F.size("numbers") > 0) \
-        .select("row", F.explode(F.transform("numbers", lambda s: F.struct(s.alias("span"), overlaps(s).alias("confirmed")))).alias("p")) \
+    label = lambda span: F.when(overlaps(span), 1.0).when(refuted(span), 0.0)
+    proposals = rows.filter(F.size("proposed") > 0) \
+        .select("row", F.explode(F.transform("proposed", lambda s: F.struct(s.alias("span"), label(s).alias("label")))).alias("p")) \
         .select("row", "p.*")
     accepted = _judged(proposals)
     if accepted is None:
