@@ -11,9 +11,9 @@ refutes them (dates, parts of identifiers, too many digits, prose around "at").
 the others.  They do not see what confirms: country prefixes are cut off, an address with a sign
 looks like one in words, and neither the check digit nor adjoining letters are features.  So
 an open proposal scores like the confirmed ones that share its layout and context.  The trees are
-fitted on ``TRAINING_ROWS`` decided proposals at most, in hash order, and the threshold is set
-on held-out ones so that ``PRECISION`` of the accepted are confirmed.  Everything runs as
-native expressions and Spark's own trees.
+fitted on ``TRAINING_ROWS`` decided proposals at most, half of a small table, in hash order.
+The threshold is set on all other decided ones, so that ``PRECISION`` of those it accepts are
+confirmed.  Everything runs as native expressions and Spark's own trees.
 
 Defined cases: a NULL or empty text has no spans.  Without decided proposals of both sorts
 there is nothing to learn, and only base spans are returned.  Spans are [start, end) in code
@@ -25,7 +25,7 @@ from __future__ import annotations
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logsift.llm.expressions import let
@@ -51,6 +51,8 @@ NATIONAL = (r"(?<![0-9+(])(?<![0-9][./-])(?:\([0-9]{2,5}\)|0[0-9]{1,4}|[2-9][0-9
 KINDS = ("email", "ip", "card", "phone", "written", "national", "number")
 TRAINING_ROWS = 20_000
 PRECISION = 0.99
+#: Scores are told apart in so many steps, which bounds the rows that the threshold is taken from.
+STEPS = 10_000
 CONTEXT = 24
 
 DATE = r"^(?:[0-9]{4}([./-])[0-9]{1,2}\1[0-9]{1,2}|[0-9]{1,2}([./-])[0-9]{1,2}\2[0-9]{4})(?![0-9])"
@@ -139,28 +141,32 @@ def features(span: Column) -> dict[str, Column]:
     }
 
 
+def lowest_score(scored: DataFrame) -> int | None:
+    """The lowest ``score`` from which on ``PRECISION`` of all rows have ``label`` 1."""
+    down = Window.orderBy(F.desc("score"))
+    return scored.groupBy("score").agg(F.sum("label").alias("right"), F.count("*").alias("n")) \
+        .select("score", F.sum("right").over(down).alias("right"), F.sum("n").over(down).alias("n")) \
+        .filter(F.col("right") >= PRECISION * F.col("n")).agg(F.min("score")).first()[0]
+
+
 def _judged(proposals: DataFrame) -> DataFrame | None:
     """Open proposals that the trees accept."""
     names = list(features(F.col("span")))
-    table = VectorAssembler(inputCols=names, outputCol="features").transform(
-        proposals.select("row", "span", "label", *(c.cast("double").alias(n) for n, c in features(F.col("span")).items())))
-    order = F.xxhash64("span.value", "span.before", "row")
-    sample = staged(
-        table.filter("label IS NOT NULL").select("features", "label", order.alias("order"))
-        .orderBy("order").limit(TRAINING_ROWS).withColumn("held_out", F.pmod("order", F.lit(4)) == 0), "proposals")
-    labels = sample.groupBy("held_out").agg(F.min("label"), F.max("label")).collect()
-    if len(labels) < 2 or any(low == high for _, low, high in labels):
+    order = F.xxhash64("span.value", "span.kind", "span.start", "row")
+    table = VectorAssembler(inputCols=names, outputCol="features").transform(proposals.select(
+        "row", "span", "label", order.alias("order"), *(c.cast("double").alias(n) for n, c in features(F.col("span")).items())))
+    decided = table.filter("label IS NOT NULL").select("features", "label", "order")
+    training = staged(decided.filter("order % 2 = 0").orderBy("order").limit(TRAINING_ROWS), "training")
+    last, low, high = training.agg(F.max("order"), F.min("label"), F.max("label")).first()
+    if low == high:
+        return None
+    model = GBTClassifier(maxIter=10, maxDepth=4, seed=1).fit(training)
+    score = F.floor(vector_to_array("probability")[1] * STEPS).alias("score")
+    others = decided.filter((F.col("order") % 2 != 0) | (F.col("order") > last))
+    threshold = lowest_score(model.transform(others).select(score, "label"))
+    if threshold is None:
         return None
-    model = GBTClassifier(maxIter=10, maxDepth=4, seed=1).fit(sample.filter("NOT held_out"))
-    chance = vector_to_array("probability")[1].alias("chance")
-    # At most a quarter of the sample: the share confirmed among all that score as high.
-    held = sorted(((r.chance, r.label) for r in model.transform(sample.filter("held_out")).select(chance, "label").collect()), reverse=True)
-    threshold, right = 2.0, 0.0
-    for n, (score, label) in enumerate(held, 1):
-        right += label
-        if right >= PRECISION * n and (n == len(held) or held[n][0] < score):
-            threshold = score
-    return model.transform(table.filter("label IS NULL")).select("row", "span", chance).filter(F.col("chance") >= threshold)
+    return model.transform(table.filter("label IS NULL")).select("row", "span", score).filter(F.col("score") >= threshold)
 
 
 def find_personal_data(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
