@@ -1,13 +1,14 @@
-r"""Quotation linking: find what each message quotes and who wrote it first.
+r"""Quotation linking: find what each message quotes and who wrote it.
 
 A quoted line starts with ``>``, once per level of quotation, with or without blanks between.
 A passage is a quoted line without its marks.  Passages and the lines that messages add
 themselves are compared by hash after normalisation (lower case, single blanks), and each
-passage is joined to the earliest message of its conversation that wrote the line.  A message
-replies to the latest author among its least deeply quoted passages.
+passage is linked to the latest earlier message of its conversation that wrote the line.  A
+message replies to the latest author among its least deeply quoted passages.
 
-Common lines cost no more than others: they are reduced to their first author before the
-join.  Links use equality joins whose sides Spark can split.
+Common lines cost no more than others: each turn that writes or quotes a line counts once, and
+the turns are scanned in stretches, so authors and quotations are never paired.  Links use
+equality joins whose sides Spark can split.
 
 Defined cases: a NULL text has no lines.  Passages without an author are counted, not linked.
 A message never replies to itself or to a later one.  Messages that share conversation and
@@ -21,8 +22,11 @@ from pyspark.sql import functions as F
 
 from logsift.llm.expressions import let
 from logsift.llm.tables import staged
+from logsift.operators.sequences import newest_before
 
 MARKS = r"^\s*((?:>[ \t]*)+)"
+#: Turns of a conversation that are scanned together.
+STRETCH = 1000
 
 
 def parsed_lines(text: Column) -> Column:
@@ -62,11 +66,13 @@ def link_quotations(messages: DataFrame, conversation: str, turn: str, text: str
     lines = rows.select("conversation", "turn", "row", F.explode("lines").alias("line")) \
         .select("conversation", "turn", "row", "line.level", passage_hash(F.col("line.content")).alias("hash")) \
         .filter("hash IS NOT NULL AND conversation IS NOT NULL AND turn IS NOT NULL")
+    uses = staged(lines.groupBy("conversation", "hash", "turn").agg(
+        F.max(F.when(F.col("level") == 0, F.col("turn"))).alias("wrote"), (F.max("level") > 0).alias("quotes")), "uses")
     # Stored, so that both sides of the join are plain shuffles, which Spark can split.
     authors = staged(
-        lines.filter("level = 0").groupBy("conversation", "hash").agg(F.min("turn").alias("author")), "authors")
-    linked = lines.filter("level > 0").join(authors, ["conversation", "hash"], "left") \
-        .withColumn("author", F.when(F.col("author") < F.col("turn"), F.col("author"))) \
+        newest_before(uses, "turn", "wrote", STRETCH, ["conversation", "hash"]).filter("quotes AND newest IS NOT NULL")
+        .select("conversation", "hash", "turn", F.col("newest").alias("author")), "authors")
+    linked = lines.filter("level > 0").join(authors, ["conversation", "hash", "turn"], "left") \
         .groupBy("row").agg(
             F.count("*").alias("n_passages"), F.count("author").alias("n_linked"), F.max("level").alias("depth"),
             F.min(F.when(F.col("author").isNotNull(), F.struct("level", (-F.col("author")).alias("latest")))).alias("reply"))

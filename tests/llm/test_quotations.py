@@ -36,5 +36,14 @@ def test_passages_find_their_authors(spark):
     assert keys == sorted(keys)
 
 
+def test_repeated_lines_link_to_the_latest_earlier_author(spark):
+    far = 2500
+    messages = [(1, 0, "Tea?"), (1, 1, "Thanks."), (1, 4, "Thanks."), (1, 5, "> Thanks.\nWelcome."), (1, 6, "Thanks."),
+                (1, far, "> Thanks.\nThanks."), (1, far + 1, "> Thanks."), (2, 9, "> Thanks.")]
+    rows = link_quotations(spark.createDataFrame(messages, "c long, t long, text string"), "c", "t", "text").collect()
+    assert {(r.conversation, r.turn): r.reply_to for r in rows if r.n_passages} == {
+        (1, 5): 4, (1, far): 6, (1, far + 1): far, (2, 9): None}
+
+
 def test_empty_table(spark):
     assert link_quotations(spark.createDataFrame([], "c long, t long, text string"), "c", "t", "text").count() == 0
