@@ -90,16 +90,26 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pages written to WARC archives and assembled from them, one row per capture."""
     pages = read_corpus(spark, tables_dir, "pages")
     files = warc.write_archives(pages, "page_id", "url", "html")
-    captures = staged(warc.assemble(staged(warc.read_records(files, with_payload=False), "records")), "captures")
+    return listed_pages(staged(warc.assemble(staged(warc.read_records(files, with_payload=False), "records")), "captures"))
+
+
+def listed_pages(captures: DataFrame) -> DataFrame:
+    """One row per capture, with the payload length as read.
+
+    A revisit has the length of the response it refers to, or NULL if that is missing.
+    """
     key = F.expr("cast(metadata.fields['key'] as bigint)")
-    pages_by_record = captures.select(F.col("capture_id").alias("refers"), key.alias("refers_to"))
+    pages_by_record = captures.select(
+        F.col("capture_id").alias("refers"), key.alias("refers_to"), F.col("response.payload_bytes").alias("first_bytes"))
     return captures.select(
         key.alias("page_id"),
-        F.expr("cast(metadata.fields['payload-length'] as bigint)").alias("payload_bytes"),
+        F.col("response.payload_bytes").alias("own_bytes"),
         F.col("response.payload_digest").alias("payload_digest"),
         F.col("response.type").alias("record_type"),
         F.col("response.refers_to").alias("refers"),
-    ).join(pages_by_record, "refers", "left").drop("refers")
+    ).join(pages_by_record, "refers", "left").select(
+        "page_id", F.when(F.col("record_type") == "revisit", F.col("first_bytes")).otherwise(F.col("own_bytes")).alias("payload_bytes"),
+        "payload_digest", "record_type", "refers_to")
 
 
 def personal_data_in_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

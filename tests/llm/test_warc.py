@@ -4,7 +4,7 @@ import io
 
 from pyspark.sql import functions as F
 
-from logsift.llm import warc
+from logsift.llm import jobs, warc
 
 LONG = "<p>é</p>" * 20
 
@@ -33,6 +33,15 @@ def test_pages_survive_the_archive(spark):
     assert sorted(got, key=str) == sorted(want, key=str)
 
 
+def test_listed_lengths_are_those_read(spark):
+    pages = spark.createDataFrame([(1, "http://a.example/", LONG), (2, "http://a.example/", LONG)], "page_id long, url string, html string")
+    records = warc.read_records(warc.write_archives(pages, "page_id", "url", "html"), with_payload=False)
+    # Made up for the test: the stored payload was cut to 7 bytes.
+    cut = records.withColumn("payload_bytes", F.when(F.col("payload_bytes").isNotNull(), F.lit(7).cast("long")))
+    rows = jobs.listed_pages(warc.assemble(cut)).collect()
+    assert sorted((r.page_id, r.record_type, r.payload_bytes) for r in rows) == [(1, "response", 7), (2, "revisit", 7)]
+
+
 def test_empty_table(spark):
     pages = spark.createDataFrame([], "page_id long, url string, html string")
     assert warc.assemble(warc.read_records(warc.write_archives(pages, "page_id", "url", "html"))).count() == 0
