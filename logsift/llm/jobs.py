@@ -5,11 +5,13 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logsift.llm import (
+    conversation_repair,
     decontamination,
+    manifest,
     packed_tokens,
     personal_data,
     quality,
@@ -18,6 +20,7 @@ from logsift.llm import (
     sentencepieces,
     simhash,
     spans,
+    toxicity,
     warc,
 )
 from logsift.llm.tables import read_corpus, staged
@@ -128,3 +131,43 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
     docs = read_corpus(spark, tables_dir, "documents")
     return repeated_text.remove_repeats(docs, "doc_id", "text").select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def verified_documents(docs: DataFrame, received_text: Column) -> DataFrame:
+    """Documents checked against a manifest of their rows, one tree per source.
+
+    ``received_text`` is the text as it is now; the manifest holds the column ``text``.
+    """
+    def row(text: Column) -> Column:
+        return manifest.row_digest(F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text)
+
+    rows = docs.select("doc_id", "source", row(F.col("text")).alias("digest"), row(received_text).alias("received"))
+    built = manifest.build(rows, "source", ["doc_id"], keep=("doc_id", "received"))
+    checked = manifest.verify(built, "received", keep=("doc_id",))
+    text = {c: F.lower(F.hex(c)).alias(c) for c in ("leaf", "subroot", "root")}
+    return checked.select(
+        "doc_id", *text.values(), F.sha2(F.lower(F.hex("siblings")), 256).alias("proof_sha256"),
+        F.lower(F.hex("folded")).alias("folded_root"), "verified")
+
+
+def repaired_conversations(messages: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Faults of each conversation and the cheapest edits that mend them.
+
+    ``conversations`` lists the ids to report, also those without messages.
+    """
+    plan = conversation_repair.plan_repairs(messages, "conv_id", "turn", "role", "text")
+    return conversation_repair.repair_report(plan, conversations).withColumnRenamed("conversation", "conv_id")
+
+
+def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity score of each document, from a classifier that learns from two thirds of the labels."""
+    docs, labels = (read_corpus(spark, tables_dir, name) for name in ("documents", "labels"))
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    known = labels.where(~held_out & F.col("toxic").isNotNull()).select("doc_id", "toxic")
+    model = toxicity.train(*toxicity.labelled_sample(docs, known, "doc_id", "text", "toxic"))
+    scored = staged(docs.select("doc_id", "lang", toxicity.toxicity(F.col("text"), model).alias("score")), "scores")
+    limits = toxicity.language_thresholds(scored.join(known, "doc_id"), "lang", "score", "toxic")
+    limit = F.coalesce("threshold", F.lit(toxicity.THRESHOLD))
+    return scored.join(limits, F.col("lang").eqNullSafe(F.col("language")), "left").select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"),
+        (F.col("score") >= limit).alias("toxic_for_language"))
