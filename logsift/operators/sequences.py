@@ -38,15 +38,44 @@ def newest_before(rows: DataFrame, order: str, value: str, stretch: int,
             .select(*rows.columns, F.greatest("_inside", "_before").alias("newest")))
 
 
-def _joined(parts: DataFrame, keys: Sequence[str], gap: int) -> DataFrame:
-    """Parts of visits of the same ``keys`` joined where at most ``gap`` seconds lie between."""
-    in_order = Window.partitionBy(*keys).orderBy("start")
-    begins = F.coalesce(F.col("start") - F.lag("end").over(in_order) > gap, F.lit(True))
-    numbered = parts.withColumn("begins", begins.cast("int")).withColumn("visit", F.sum("begins").over(in_order))
-    return numbered.groupBy(*keys, "visit").agg(
-        F.min("start").alias("start"), F.max("end").alias("end"),
-        F.sum("requests").alias("requests"), F.sum("errors").alias("errors"),
-        F.max_by("ended_in_error", "end").alias("ended_in_error"))
+def counted_before(rows: DataFrame, order: Sequence[str], amount: Column, stretch: Column,
+                   keys: Sequence[str]) -> DataFrame:
+    """Add ``before``: the sum of ``amount`` over earlier rows of the same ``keys``.
+
+    ``stretch`` numbers the parts, in order, that are summed apart.  Keys must not be NULL.
+    """
+    cut = rows.withColumn("_stretch", stretch).withColumn("_amount", amount)
+    by = [*keys, "_stretch"]
+    inside = Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(*keys).orderBy("_stretch").rowsBetween(Window.unboundedPreceding, -1)
+    stretches = cut.groupBy(*by).agg(F.sum("_amount").alias("_total")).select(
+        *by, F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_start"))
+    within = F.coalesce(F.sum("_amount").over(inside), F.lit(0))
+    return (cut.withColumn("_within", within).join(stretches, by)
+            .select(*rows.columns, (F.col("_within") + F.col("_start")).alias("before")))
+
+
+def _joined(parts: DataFrame, keys: Sequence[str], gap: int, *totals: Column) -> DataFrame:
+    """Parts of the same ``keys`` joined where at most ``gap`` lies between end and start."""
+    in_order = Window.partitionBy(*keys).orderBy("start", "end")
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    begins = F.coalesce(F.col("start") - reached > gap, F.lit(True)).cast("int")
+    numbered = parts.withColumn("_begins", begins).withColumn(
+        "_run", F.sum("_begins").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+    return numbered.groupBy(*keys, "_run").agg(
+        F.min("start").alias("start"), F.max("end").alias("end"), *totals).drop("_run")
+
+
+def error_runs(parts: DataFrame, keys: Sequence[str], gap: int, stretch: int) -> DataFrame:
+    """Runs of errors, joined where at most ``gap`` lies between them.
+
+    ``parts`` have ``keys``, start, end and error_count.  Single errors and runs found earlier can
+    be given together and in any order, as joined runs join again to the same result.
+    """
+    total = F.sum("error_count").alias("error_count")
+    near = parts.withColumn("_stretch", F.floor(F.col("start") / stretch))
+    return _joined(_joined(near, (*keys, "_stretch"), gap, total), keys, gap, total).select(
+        *keys, "start", "end", "error_count")
 
 
 def visits(requests: DataFrame, client: str = "ip", gap: int = 1800) -> DataFrame:
@@ -61,7 +90,26 @@ def visits(requests: DataFrame, client: str = "ip", gap: int = 1800) -> DataFram
     parts = seconds.select(client, "start", F.col("start").alias("end"), "requests", "errors",
                            (F.col("errors") > 0).alias("ended_in_error"),
                            F.floor(F.col("start") / DAY_SECONDS).alias("day"))
-    return _joined(_joined(parts, (client, "day"), gap), (client,), gap).select(
+    totals = (F.sum("requests").alias("requests"), F.sum("errors").alias("errors"),
+              F.max_by("ended_in_error", "end").alias("ended_in_error"))
+    return _joined(_joined(parts, (client, "day"), gap, *totals), (client,), gap, *totals).select(
         client, F.timestamp_seconds("start").alias("visit_start"), F.timestamp_seconds("end").alias("visit_end"),
         F.col("requests").cast("bigint").alias("requests"), F.col("errors").cast("bigint").alias("errors"),
         "ended_in_error")
+
+
+def break_ins(events: DataFrame, keys: Sequence[str], order: Sequence[str], refused: int) -> DataFrame:
+    """Successes after more than ``refused`` refusals since the one before them.
+
+    ``events`` are the refusals and successes (``success``, ``weight``) of each key; the first
+    column of ``order`` is their time.  Returns the keys, the ``order`` columns of the success,
+    ``refusals`` and ``first_refusal``.
+    """
+    time, success = order[0], F.col("success")
+    tries = counted_before(events, order, success.cast("int"), F.date_trunc("hour", time), keys)
+    ended = tries.groupBy(*keys, "before").agg(
+        F.max(F.when(success, F.struct(*order))).alias("_success"),
+        F.sum(F.when(~success, F.col("weight"))).cast("bigint").alias("refusals"),
+        F.min(F.when(~success, F.col(time))).alias("first_refusal"))
+    return ended.where((F.col("refusals") > refused) & F.col("_success").isNotNull()).select(
+        *keys, "_success.*", "refusals", "first_refusal")

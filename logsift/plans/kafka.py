@@ -15,9 +15,8 @@ from logsift.functions import EXACT, LEGACY
 from logsift.operators import over_threshold, parse_requests, window_counts, with_arrival_time
 from logsift.operators.sequences import newest_before, window_end
 from logsift.plans.pipelines import (
-    ALERT_COLUMNS,
-    ALERT_KEYS,
     ALERT_SCHEMA,
+    final_alerts,
     frequency_columns,
     log_lines,
     record_alerts,
@@ -25,7 +24,7 @@ from logsift.plans.pipelines import (
     record_requests,
 )
 from logsift.session import run_dir, use_utc
-from logsift.sinks import final_per_key, latest_batch, read_batches, write_table
+from logsift.sinks import latest_batch, read_batches, write_table
 from logsift.sources import (
     connection_options,
     profile_options,
@@ -37,9 +36,15 @@ from logsift.sources import (
 from logsift.sources.files import LINE_SEP
 from logsift.sources.kafka import redacted, topic_records
 from logsift.streaming.jobs import (
+    BREAK_INS,
+    INCIDENT_PARTS,
+    break_in_table,
+    incident_table,
     start_record_alerts,
     start_record_archive,
+    start_record_break_ins,
     start_record_frequency,
+    start_record_incidents,
     start_record_ingest,
 )
 
@@ -136,7 +141,7 @@ def _stream_alerts(spark: SparkSession, tables_dir: str, mode: str, job: str) ->
                                 f"{folder}/checkpoint", mode=mode, available_now=True)
     query.awaitTermination()
     emitted = read_batches(spark, f"{folder}/out/alerts", ALERT_SCHEMA)
-    return final_per_key(emitted, ALERT_KEYS).select(*ALERT_COLUMNS)
+    return final_alerts(emitted)
 
 
 def kafka_error_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -186,6 +191,25 @@ def stream_ingest_kafka_requests(spark: SparkSession, tables_dir: str, from_brok
         *RECORD_KEY, "log_date", "line", "parsed", *[c for c in REQUEST_COLUMNS if c != "parsed"])
 
 
+def stream_error_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unbroken runs of failures of a client on a URL, at most 5 seconds apart, with over one error."""
+    folder = run_dir(spark, "kafka_incidents")
+    start_record_incidents(topic_stream(spark, tables_dir), f"{folder}/table", f"{folder}/checkpoint",
+                           available_now=True).awaitTermination()
+    return incident_table(f"{folder}/table").read(spark, INCIDENT_PARTS).where("error_count > 1").select(
+        "url", "ip", F.timestamp_micros("start").alias("incident_start"), F.timestamp_micros("end").alias("incident_end"),
+        "error_count")
+
+
+def stream_break_ins(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clients whose sign-ins were refused more than five times before one succeeded."""
+    folder = run_dir(spark, "kafka_break_ins")
+    start_record_break_ins(topic_stream(spark, tables_dir), f"{folder}/table", f"{folder}/checkpoint",
+                           available_now=True).awaitTermination()
+    return break_in_table(f"{folder}/table").read(spark, BREAK_INS).select(
+        "partition", "offset", "url", "ip", "first_refusal", F.col("record_time").alias("success_time"), "refusals")
+
+
 def kafka_late_records(spark: SparkSession, tables_dir: str, delay_seconds: int = 10) -> DataFrame:
     """Per topic partition, the errors that a watermark on request time would drop.
 
@@ -232,7 +256,9 @@ __all__ = [
     "parse_kafka_requests",
     "redacted",
     "stream_archive_kafka_lines",
+    "stream_break_ins",
     "stream_error_frequency_ip",
+    "stream_error_incidents",
     "stream_error_frequency_url",
     "stream_ingest_kafka_requests",
     "topic_stream",

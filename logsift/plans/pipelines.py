@@ -27,7 +27,6 @@ from logsift.sources.kafka import LOG_TOPIC, decode_records, topic_records
 ALERT_COLUMNS = ("window_start", "window_end", "url", "ip", "error_count", "line")
 ALERT_SCHEMA = ("window_start timestamp, window_end timestamp, url string, ip string, "
                 "error_count bigint, line string")
-ALERT_KEYS = ("window_start", "url", "ip")
 WINDOW_COUNT_COLUMNS = ("window_start", "window_end", "url", "ip", "error_count")
 
 
@@ -65,6 +64,16 @@ def alerts(
     return with_alert_line(over_threshold(counts, threshold)).select(*ALERT_COLUMNS)
 
 
+def final_counts(emitted: DataFrame) -> DataFrame:
+    """The last state of re-emitted window counts, which only grow."""
+    return emitted.groupBy("window_start", "window_end", "url", "ip").agg(F.max("error_count").alias("error_count"))
+
+
+def final_alerts(emitted: DataFrame) -> DataFrame:
+    """The last state of re-emitted alerts."""
+    return with_alert_line(final_counts(emitted)).select(*ALERT_COLUMNS)
+
+
 def line_alerts(lines: DataFrame, threshold: int = 1, mode: str = EXACT,
                 watermark: str | None = None) -> DataFrame:
     """Log lines (``value``) to alerts on each request's own time."""

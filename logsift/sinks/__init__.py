@@ -1,7 +1,7 @@
-"""Where results go: retry-safe batch logs, merged alert tables, archives, Kafka, console."""
+"""Where results go: retry-safe batch logs, merged tables, archives, Kafka, console."""
 
-from logsift.sinks.alert_table import AlertTableMerge, read_alert_table
-from logsift.sinks.batch_log import BatchLog, final_per_key, latest_batch, read_batches
+from logsift.sinks.batch_log import BatchLog, latest_batch, read_batches
+from logsift.sinks.merged_table import DerivedTable, MergedTable
 from logsift.sinks.outputs import (
     append_archive,
     publish,
@@ -14,13 +14,12 @@ from logsift.sinks.outputs import (
 )
 
 __all__ = [
-    "AlertTableMerge",
     "BatchLog",
+    "DerivedTable",
+    "MergedTable",
     "append_archive",
-    "final_per_key",
     "latest_batch",
     "publish",
-    "read_alert_table",
     "read_batches",
     "replay_archive",
     "start_console",

@@ -17,17 +17,19 @@ from pyspark.sql import functions as F
 from logsift.sources.files import LINE_SEP
 
 BATCH_COLUMN = "batch_id"
+TURN_COLUMN = "turn"
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int, by: Sequence[str] = ()) -> None:
-    """Write one micro-batch, divided by ``by``, in place of an earlier try of the same batch."""
-    (
-        df.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BATCH_COLUMN, *by)
-        .parquet(path)
-    )
+def write_batch(df: DataFrame, path: str, batch_id: int, by: Sequence[str] = (), newest_only: bool = False) -> None:
+    """Write one micro-batch, divided by ``by``, in place of an earlier try of the same batch.
+
+    With ``newest_only`` batches take turns in two places, so that each replaces the last but one
+    and a reader always finds a finished one.
+    """
+    rows, place = df.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint")), BATCH_COLUMN
+    if newest_only:
+        rows, place = rows.withColumn(TURN_COLUMN, F.lit(batch_id % 2)), TURN_COLUMN
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(place, *by).parquet(path)
 
 
 class BatchLog:
@@ -38,6 +40,7 @@ class BatchLog:
     values of ``text_column`` per batch on the driver, like a console feed.
     ``gather`` lets adaptive execution size the files to a batch's output, so that a
     stream of small updates does not leave one file per state partition per batch.
+    ``newest_only`` keeps only the current result, for complete-mode queries.
     """
 
     def __init__(
@@ -48,6 +51,7 @@ class BatchLog:
         echo: int = 0,
         skip_empty: bool = True,
         gather: bool = False,
+        newest_only: bool = False,
     ) -> None:
         self.path = path
         self.text_path = text_path
@@ -55,6 +59,7 @@ class BatchLog:
         self.echo = echo
         self.skip_empty = skip_empty
         self.gather = gather
+        self.newest_only = newest_only
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         # Cache first: the emptiness test, the writes and the echo then share one
@@ -64,13 +69,15 @@ class BatchLog:
             if self.skip_empty and batch.isEmpty():
                 return
             out = batch.hint("rebalance") if self.gather else batch
-            write_batch(out, self.path, batch_id)
+            write_batch(out, self.path, batch_id, newest_only=self.newest_only)
             if self.text_path:
                 (out.select(self.text_column).write.mode("overwrite")
                  .option("lineSep", LINE_SEP).text(f"{self.text_path}/{BATCH_COLUMN}={batch_id}"))
             if self.echo:
                 for row in batch.select(self.text_column).limit(self.echo).collect():
                     print(row[0])
+                if (more := batch.count() - self.echo) > 0:
+                    print(f"... and {more} more")
         finally:
             batch.unpersist()
 
@@ -99,22 +106,10 @@ def latest_batch(spark: SparkSession, path: str, schema: str | None = None) -> D
     """Rows of the newest logged batch: the current result of a complete-mode query."""
     logged = read_batches(spark, path, schema)
     newest = logged.agg(F.max(BATCH_COLUMN)).first()[0]
-    return logged.where(F.col(BATCH_COLUMN) == F.lit(newest)).drop(BATCH_COLUMN)
+    return logged.where(F.col(BATCH_COLUMN) == F.lit(newest)).drop(BATCH_COLUMN, TURN_COLUMN)
 
 
 def latest_total(spark: SparkSession, path: str, column: str = "error_count") -> DataFrame:
     """The newest total of a complete-mode count: one row, 0 before the first batch."""
     newest = latest_batch(spark, path, f"{column} bigint")
     return newest.agg(F.coalesce(F.max(column), F.lit(0)).cast("bigint").alias(column))
-
-
-def final_per_key(emitted: DataFrame, keys: Sequence[str], order: str = "error_count") -> DataFrame:
-    """For re-emitted aggregates: per key, the row with the largest ``order`` value.
-
-    Counts only grow in update mode, so this is the last state of each key.
-    """
-    others = [c for c in emitted.columns if c not in keys and c != BATCH_COLUMN]
-    best = emitted.groupBy(*keys).agg(
-        F.max_by(F.struct(*others), F.col(order)).alias("_best")
-    )
-    return best.select(*keys, *[F.col(f"_best.{c}").alias(c) for c in others])

@@ -2,6 +2,7 @@
 
 from logsift.streaming.jobs import (
     alert_log,
+    alert_table,
     start_alert_table,
     start_batches,
     start_file_alerts,
@@ -17,6 +18,7 @@ from logsift.streaming.jobs import (
 
 __all__ = [
     "alert_log",
+    "alert_table",
     "start_alert_table",
     "start_batches",
     "start_file_alerts",

@@ -3,7 +3,7 @@
 Every job is started with a checkpoint folder, so offsets (or the files already
 read) and aggregation state survive a restart.  Results leave through
 ``foreachBatch`` writers that replace a replayed batch's output
-(``BatchLog``) or merge it idempotently (``AlertTableMerge``), or through
+(``BatchLog``, ``MergedTable``), or through
 Spark's exactly-once file sink.  By default a job runs on the micro-batch
 trigger until stopped; ``available_now`` processes what is there and stops,
 which is how backlogs are replayed.
@@ -19,20 +19,23 @@ from pyspark.sql.streaming import StreamingQuery
 
 from logsift.functions import EXACT
 from logsift.operators import error_frequency, parse_requests
+from logsift.operators.sequences import break_ins, error_runs
 from logsift.plans.pipelines import (
     ALERT_COLUMNS,
     WINDOW_COUNT_COLUMNS,
     dated_ahead,
     error_requests,
     error_windows,
+    final_alerts,
     frequency_columns,
     get_error_count,
     line_alerts,
     log_lines,
     punctual_alerts,
     record_alerts,
+    record_errors,
 )
-from logsift.sinks import AlertTableMerge, BatchLog, start_console, start_publish, to_kafka_records
+from logsift.sinks import BatchLog, DerivedTable, MergedTable, start_console, start_publish, to_kafka_records
 from logsift.sinks.batch_log import write_batch
 from logsift.sinks.outputs import start_text_archive
 from logsift.sources import LOG_TOPIC, read_log_files, read_socket_lines
@@ -64,6 +67,11 @@ def alert_log(out_dir: str, echo: int = 0) -> BatchLog:
                     gather=True)
 
 
+def alert_table(table_dir: str) -> MergedTable:
+    """The current state of every alert; ``read`` gives it after any batch."""
+    return MergedTable(table_dir, final_alerts)
+
+
 def _log_lines(spark: SparkSession, log_dir: str, max_files: int | None) -> DataFrame:
     return read_log_files(spark, log_dir, streaming=True, max_files=max_files)
 
@@ -141,8 +149,7 @@ def start_alert_table(
 ) -> StreamingQuery:
     """Merge re-emitted alerts into a current alert table keyed by window, url and ip."""
     alerts = line_alerts(_log_lines(spark, log_dir, max_files), threshold)
-    merge = AlertTableMerge(table_dir, keys=("window_start", "url", "ip"))
-    return start_batches(alerts, merge, checkpoint, "update", available_now)
+    return start_batches(alerts, alert_table(table_dir), checkpoint, "update", available_now)
 
 
 def start_forward_to_kafka(
@@ -177,7 +184,7 @@ def start_record_frequency(
     requests = parse_requests(log_lines(records), "line", where=lambda f: f["parsed"],
                               fields=(*keys, "status"))
     rates = error_frequency(requests, keys).select(*frequency_columns(keys))
-    writer = BatchLog(out_dir, skip_empty=False)
+    writer = BatchLog(out_dir, skip_empty=False, newest_only=True)
     return start_batches(rates, writer, checkpoint, "complete", available_now)
 
 
@@ -205,6 +212,53 @@ def start_record_ingest(
     return start_batches(dated, file_batch, checkpoint, "append", available_now)
 
 
+INCIDENT_KEYS = ("url", "ip")
+INCIDENT_PARTS = "url string, ip string, start bigint, end bigint, error_count bigint"
+#: Microseconds between errors of one incident, and between the stretches that are joined first.
+INCIDENT_GAP, INCIDENT_STRETCH = 5_000_000, 600_000_000
+
+
+def incident_table(table_dir: str) -> MergedTable:
+    """Runs of errors per URL and client, as parts in epoch microseconds (``INCIDENT_PARTS``)."""
+    return MergedTable(table_dir, lambda parts: error_runs(parts, INCIDENT_KEYS, INCIDENT_GAP, INCIDENT_STRETCH))
+
+
+def start_record_incidents(
+    records: DataFrame, table_dir: str, checkpoint: str, available_now: bool = False,
+    topic: str = LOG_TOPIC,
+) -> StreamingQuery:
+    """Join the topic's errors into incidents: unbroken runs of failures of a client on a URL.
+
+    No error is too late: the incident table joins runs however they arrive.
+    """
+    arrived = F.unix_micros("record_time")
+    parts = record_errors(records, topic=topic).select(
+        *INCIDENT_KEYS, arrived.alias("start"), arrived.alias("end"), F.col("weight").cast("bigint").alias("error_count"))
+    return start_batches(parts, incident_table(table_dir), checkpoint, "append", available_now)
+
+
+SIGN_IN_ORDER = ("record_time", "partition", "offset")
+BREAK_INS = ("url string, ip string, record_time timestamp, partition int, offset bigint, "
+             "refusals bigint, first_refusal timestamp")
+
+
+def break_in_table(table_dir: str, refused: int = 5) -> DerivedTable:
+    """Successful sign-ins after more than ``refused`` refusals (``BREAK_INS``)."""
+    return DerivedTable(table_dir, ("url", "ip"), lambda events: break_ins(events, ("url", "ip"), SIGN_IN_ORDER, refused))
+
+
+def start_record_break_ins(
+    records: DataFrame, table_dir: str, checkpoint: str, refused: int = 5, available_now: bool = False,
+    topic: str = LOG_TOPIC,
+) -> StreamingQuery:
+    """Watch for clients whose sign-ins (POST) were refused (401) again and again until one succeeded."""
+    posts = parse_requests(
+        log_lines(records, topic), "line", keep=SIGN_IN_ORDER, fields=("url", "ip", "status"),
+        where=lambda f: f["parsed"] & (f["method"] == "POST") & ((f["status"] == 401) | (f["status"] < 400)))
+    tries = posts.select(*SIGN_IN_ORDER, "url", "ip", (F.col("status") < 400).alias("success"), "weight")
+    return start_batches(tries, break_in_table(table_dir, refused), checkpoint, "append", available_now)
+
+
 def start_record_archive(
     records: DataFrame, archive_dir: str, checkpoint: str, available_now: bool = False,
 ) -> StreamingQuery:
@@ -217,7 +271,7 @@ def start_record_archive(
 def start_error_count(lines: DataFrame, out_dir: str, checkpoint: str,
                       available_now: bool = False, echo: int = 1) -> StreamingQuery:
     """Running count of GET-over-HTTP/1.1 errors in ``lines``, printed and logged whole on every trigger."""
-    writer = BatchLog(out_dir, text_column="error_count", echo=echo, skip_empty=False, gather=True)
+    writer = BatchLog(out_dir, text_column="error_count", echo=echo, skip_empty=False, gather=True, newest_only=True)
     return start_batches(get_error_count(lines), writer, checkpoint, "complete", available_now)
 
 
@@ -233,6 +287,7 @@ def start_socket_error_count(spark: SparkSession, host: str = "localhost",
 __all__ = [
     "ALERT_COLUMNS",
     "alert_log",
+    "alert_table",
     "start_alert_table",
     "start_batches",
     "start_clock_skew_log",
@@ -244,7 +299,9 @@ __all__ = [
     "start_forward_to_kafka",
     "start_record_alerts",
     "start_record_archive",
+    "start_record_break_ins",
     "start_record_frequency",
+    "start_record_incidents",
     "start_record_ingest",
     "start_socket_error_count",
 ]

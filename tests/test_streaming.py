@@ -12,11 +12,11 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from logsift.plans.pipelines import ALERT_COLUMNS, ALERT_KEYS, ALERT_SCHEMA, line_alerts
+from logsift.plans.pipelines import ALERT_SCHEMA, final_alerts, final_counts, line_alerts
 from logsift.session import run_dir
-from logsift.sinks import AlertTableMerge, BatchLog, final_per_key, read_alert_table, read_batches
+from logsift.sinks import BatchLog, MergedTable, read_batches
 from logsift.sources import read_log_files
-from logsift.streaming import start_alert_table, start_file_alerts
+from logsift.streaming import alert_table, start_alert_table, start_file_alerts
 
 BASE = dt.datetime(2026, 3, 2, 0, 0, 0, tzinfo=dt.timezone.utc)
 MTIME = 1_773_000_000  # after the last line was logged
@@ -93,20 +93,22 @@ def test_batch_log_replaces_a_retried_batch(spark):
     assert read_batches(spark, path).where("batch_id = 2").count() == 0
 
 
-def test_alert_table_merge_is_idempotent(spark):
-    path = f"{run_dir(spark, 'merge')}/table"
-    schema = "window_start timestamp, k string, error_count bigint, line string"
-    merge = AlertTableMerge(path, keys=("window_start", "k"))
-    day1, day2 = dt.datetime(2026, 3, 2, 10), dt.datetime(2026, 3, 3, 10)
-    merge(spark.createDataFrame([(day1, "a", 2, "x2"), (day2, "b", 3, "y3")], schema), 0)
-    second = spark.createDataFrame([(day1, "a", 5, "x5"), (day1, "c", 2, "z2")], schema)
-    merge(second, 1)
-    merge(second, 1)
-    merge(spark.createDataFrame([(day2, "b", 2, "y2")], schema), 2)
-    got = sorted((r["k"], r["error_count"], r["line"]) for r in read_alert_table(spark, path, schema).collect())
-    assert got == [("a", 5, "x5"), ("b", 3, "y3"), ("c", 2, "z2")]
-    # Batch 1 rewrote only the first day; the second day's newest version is from batch 2.
-    assert read_batches(spark, path).where("version = 1").select("window_date").distinct().count() == 1
+@pytest.mark.parametrize("fold_every", [2, 100])
+def test_merged_table_takes_retries_and_any_order(spark, fold_every):
+    path = run_dir(spark, "merge")
+    schema = "k string, n bigint"
+    table = MergedTable(path, lambda rows: rows.groupBy("k").agg(F.max("n").alias("n")), fold_every)
+    assert table.read(spark, schema).collect() == []
+    batches = [[("a", 2), ("b", 3)], [("a", 5), ("c", 2), ("a", 4)], [("b", 2)], [], [("c", 7)]]
+    best = {}
+    for batch_id, rows in enumerate(batches):
+        for _ in range(2):  # the second time as after a failure
+            table(spark.createDataFrame(rows, schema), batch_id)
+        for k, n in rows:
+            best[k] = max(n, best.get(k, n))
+        assert {r["k"]: r["n"] for r in table.read(spark, schema).collect()} == best
+    # A batch writes its own rows only.
+    assert read_batches(spark, f"{path}/batches").where("batch_id = 2").count() == 1
 
 
 def _random_folder(folder, files=9, seed=3):
@@ -140,13 +142,13 @@ def test_stream_alerts_equal_batch_alerts(spark, tmp_path):
     work = run_dir(spark, "stream_vs_batch")
     start_file_alerts(spark, logs, f"{work}/out", f"{work}/ck", max_files=2,
                       available_now=True).awaitTermination()
-    final = final_per_key(read_batches(spark, f"{work}/out/alerts", ALERT_SCHEMA), ALERT_KEYS)
-    assert sorted(map(tuple, final.select(*ALERT_COLUMNS).collect())) == \
+    final = final_alerts(read_batches(spark, f"{work}/out/alerts", ALERT_SCHEMA))
+    assert sorted(map(tuple, final.collect())) == \
         sorted(map(tuple, batch.collect()))
     table = f"{work}/table"
     start_alert_table(spark, logs, table, f"{work}/ck2", max_files=3,
                       available_now=True).awaitTermination()
-    merged = read_alert_table(spark, table, ALERT_SCHEMA).select(*ALERT_COLUMNS)
+    merged = alert_table(table).read(spark, ALERT_SCHEMA)
     assert sorted(map(tuple, merged.collect())) == sorted(map(tuple, batch.collect()))
 
 
@@ -176,6 +178,12 @@ def test_error_count_survives_restart(spark, tmp_path):
     start_file_error_count(spark, logs, f"{work}/out", f"{work}/ck", max_files=1,
                            available_now=True, echo=0).awaitTermination()
     assert latest_batch(spark, f"{work}/out").first()["error_count"] == 3
+    for i in (2, 3, 4):
+        _write(logs, i, [get.format(500)])
+    start_file_error_count(spark, logs, f"{work}/out", f"{work}/ck", max_files=1,
+                           available_now=True, echo=0).awaitTermination()
+    kept = spark.read.parquet(f"{work}/out").select("error_count").collect()
+    assert sorted(r["error_count"] for r in kept) == [5, 6]  # only the newest result and the one before it
 
 
 def test_alert_table_survives_restart(spark, tmp_path):
@@ -190,7 +198,7 @@ def test_alert_table_survives_restart(spark, tmp_path):
         _write(logs, i, [_line(s) for s in SCRIPT[i]])
     start_alert_table(spark, logs, f"{work}/table", f"{work}/ck", max_files=1,
                       available_now=True).awaitTermination()
-    rows = read_alert_table(spark, f"{work}/table", ALERT_SCHEMA).collect()
+    rows = alert_table(f"{work}/table").read(spark, ALERT_SCHEMA).collect()
     got = sorted((int(r["window_start"].replace(tzinfo=dt.timezone.utc).timestamp() - BASE.timestamp()),
                   r["error_count"]) for r in rows)
     assert got == [(0, 4), (40, 2)]
@@ -238,7 +246,7 @@ def test_sliding_bursts_agree_with_batch_bursts(spark, tmp_path):
     work = run_dir(spark, "bursts")
     start_file_bursts(spark, logs, f"{work}/out", f"{work}/ck", max_files=1,
                       available_now=True).awaitTermination()
-    windows = final_per_key(read_batches(spark, f"{work}/out"), ALERT_KEYS)
+    windows = final_counts(read_batches(spark, f"{work}/out"))
     sliding = {(r["url"], r["ip"], r["window_start"]): r["error_count"] for r in windows.collect()}
     expected = batch.collect()
     assert expected
