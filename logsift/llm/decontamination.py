@@ -151,12 +151,10 @@ def find_contamination(
     for k, items in enumerate(_blocks(benchmark, item_id, item_text, block_bytes)):
         hits = _searcher(items, window)(F.col(text))
         if k:
-            docs = staged(docs, "decontamination")
-            hits = F.struct(
-                F.col(into)["n_words"].alias("n_words"),
-                *(F.concat(F.col(into)[c], F.col(f"{into}__more")[c]).alias(c) for c in ("starts", "ends", "items")))
-            docs = docs.withColumn(f"{into}__more", _searcher(items, window)(F.col(text))) \
-                .withColumn(into, hits).drop(f"{into}__more")
+            both = staged(docs, "decontamination").withColumn(into, F.struct(F.col(into).alias("known"), hits.alias("more")))
+            known, more = F.col(into)["known"], F.col(into)["more"]
+            docs = both.withColumn(into, F.struct(
+                known["n_words"].alias("n_words"), *(F.concat(known[c], more[c]).alias(c) for c in ("starts", "ends", "items"))))
         else:
             docs = docs.withColumn(into, hits)
     return docs.withColumn(into, _summary(F.col(into)))

@@ -8,7 +8,9 @@ A text is cut before each run of blanks and around line breaks.  If no piece of
 crosses such a cut, the pieces of a text are those of its parts, and each part is encoded
 once per worker.  Other models encode whole texts.  New parts are encoded together on all
 threads of the task, compared with what the sentencepiece library makes of them, and decoded
-again: ``parity`` and ``round_trip`` say whether every part of a document agreed.
+again: ``parity`` and ``round_trip`` say whether every part of a document agreed.  Models that
+squeeze blanks or replace characters don't give every text back.  ``parity`` is false where a
+text spells the name of a byte piece (``<0x41>``) in characters that a unigram model lacks.
 
 Defined cases: a NULL text encodes like an empty one, to no ids, and NULL ids decode to NULL.
 Results are columns, so the table's own columns may have any name.
@@ -19,7 +21,7 @@ from __future__ import annotations
 import functools
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -37,8 +39,9 @@ from logsift.llm.part_encoder import PartEncoder
 BLANK = "▁"
 PART = re.compile(r"\n| *[^ \n]+| +")
 
-#: Piece types that stand for text: normal and user-defined.
-TEXTUAL = (1, 4)
+#: Piece types; those that stand for text are normal and user-defined ones.
+NORMAL, USER_DEFINED, BYTE = 1, 4, 6
+TEXTUAL = (NORMAL, USER_DEFINED)
 UNIGRAM = 1
 
 ENCODED = StructType([
@@ -57,6 +60,25 @@ class Rebuilt:
     by_parts: bool
 
 
+def unigram_scores(pieces: Sequence[protobuf.ModelProto.SentencePiece]) -> list[tuple[str, float]]:
+    """Pieces and scores such that only pieces that stand for text are found in texts.
+
+    Names of control pieces get a blank, which no normalised text has.  Byte pieces keep their
+    names for the fallback, with a score no path would take.  A user-defined piece beats any other
+    way through its bytes.
+    """
+    best = max((p.score for p in pieces if p.type == NORMAL), default=0.0)
+    found = []
+    for p in pieces:
+        if p.type == NORMAL:
+            found.append((p.piece, p.score))
+        elif p.type == USER_DEFINED:
+            found.append((p.piece, len(p.piece.encode()) * best - 0.1))
+        else:
+            found.append((p.piece, -1e5) if p.type == BYTE else (f" {p.piece}", 0.0))
+    return found
+
+
 @functools.lru_cache(maxsize=2)
 def rebuild(model: bytes) -> Rebuilt:
     """The tokenizer that a serialised SentencePiece model describes."""
@@ -67,9 +89,7 @@ def rebuild(model: bytes) -> Rebuilt:
     unk = proto.trainer_spec.unk_id
     texts = {p.piece for p in pieces if p.type in TEXTUAL}
     if proto.trainer_spec.model_type == UNIGRAM:
-        # Control pieces never stand for text, so they get a score no path would take.
-        scores = [(p.piece, p.score if p.type in TEXTUAL else -1e9) for p in pieces]
-        backend = models.Unigram(scores, unk, proto.trainer_spec.byte_fallback)
+        backend = models.Unigram(unigram_scores(pieces), unk, proto.trainer_spec.byte_fallback)
     else:
         ids = {p.piece: k for k, p in enumerate(pieces)}
         ranked = sorted((p for p in pieces if p.type in TEXTUAL and len(p.piece) > 1), key=lambda p: -p.score)
@@ -81,11 +101,14 @@ def rebuild(model: bytes) -> Rebuilt:
             ids, merges, unk_token=pieces[unk].piece, fuse_unk=True, byte_fallback=proto.trainer_spec.byte_fallback)
     tokenizer = Tokenizer(backend)
     charsmap = [normalizers.Precompiled(spec.precompiled_charsmap)] if spec.precompiled_charsmap else []
-    squeeze = [normalizers.Strip(), normalizers.Replace(Regex(" {2,}"), " ")] if spec.remove_extra_whitespaces else []
-    tokenizer.normalizer = normalizers.Sequence([*charsmap, *squeeze, normalizers.Replace(" ", BLANK)])
-    tokenizer.decoder = decoders.Sequence([decoders.Replace(BLANK, " "), decoders.ByteFallback(), decoders.Fuse()])
+    squeeze = [normalizers.Replace(Regex(r"\A +| +\z"), ""), normalizers.Replace(Regex(" {2,}"), " ")] if spec.remove_extra_whitespaces else []
     crossing = any("\n" in t or BLANK in t.lstrip(BLANK) for t in texts)
-    return Rebuilt(tokenizer, spec.add_dummy_prefix, not (charsmap or squeeze or crossing))
+    by_parts = not (charsmap or squeeze or crossing)
+    # Whole texts get their leading marker last, as normalising may leave no text.  Parts have theirs already.
+    marker = [normalizers.Prepend(BLANK)] if spec.add_dummy_prefix and not by_parts else []
+    tokenizer.normalizer = normalizers.Sequence([*charsmap, *squeeze, normalizers.Replace(" ", BLANK), *marker])
+    tokenizer.decoder = decoders.Sequence([decoders.Replace(BLANK, " "), decoders.ByteFallback(), decoders.Fuse()])
+    return Rebuilt(tokenizer, spec.add_dummy_prefix, by_parts)
 
 
 class Encoder:
@@ -107,7 +130,8 @@ class Encoder:
         expected = self.reference.encode([lead + part for part in parts], num_threads=1)
         self.differs.update(p for p, own, ref in zip(parts, encoded, expected) if own != ref[skip:])
         decoded = backend.decode_batch(encoded, skip_special_tokens=False)
-        self.lossy.update(p for p, back in zip(parts, decoded) if p != back)
+        marker = self.model.prefix and not self.model.by_parts
+        self.lossy.update(p for p, back in zip(parts, decoded) if p != back[marker:])
         return encoded
 
     def parts(self, text: str) -> list[str]:

@@ -27,9 +27,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from logsift.llm.components import connected_components
 from logsift.llm.tables import staged
 from logsift.llm.text_functions import per_text
+from logsift.operators.components import connected_components
 
 SEED = 42
 SHINGLE_WORDS = 3
@@ -68,7 +68,7 @@ def ball(radius: int) -> list[int]:
 
 
 def near_duplicates(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
-    """``fingerprints`` (``id`` and ``fingerprint``, other columns stay) with ``component``.
+    """``fingerprints`` (``id`` and ``fingerprint``, other columns stay) with ``component``, new or replaced.
 
     ``component`` is the smallest id reachable over links of at most ``max_distance`` bits,
     an even number, because each side covers half of it.  Pass a stored table: it is read
@@ -91,4 +91,4 @@ def near_duplicates(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE) -
     components = connected_components(links)
     roots = nodes.join(components, "node", "left") \
         .select("fingerprint", F.coalesce("component", "node").alias("component"))
-    return fingerprints.join(staged(roots, "components"), "fingerprint", "left")
+    return fingerprints.drop("component").join(staged(roots, "components"), "fingerprint", "left")

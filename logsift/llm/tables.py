@@ -1,29 +1,25 @@
-"""Reading corpus tables and staging intermediate results."""
+"""Reading corpus tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logsift.session import run_dir
+from logsift.sinks.outputs import staged
 from logsift.sources import read_table
 
-#: Rows per Arrow batch.  A batch of whole texts must fit a Python worker even when
-#: every text in it is long.
-BATCH_ROWS = 256
+__all__ = ["read_corpus", "staged"]
 
-
-def read_corpus(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """A corpus table, with Arrow batches small enough for long texts."""
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
-    return read_table(spark, tables_dir, name)
+#: Bytes of text that a Python worker gets at once; a longer text comes alone.
+BATCH_BYTES = 8 << 20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
-def staged(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written to the shared folder and read again.
+def read_corpus(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """A corpus table.
 
-    This cuts the lineage: a lost executor costs only the tasks it was running, and
-    no later stage repeats the work behind ``df``.
+    Unless the session limits the bytes of an Arrow batch itself, it does so from now on, as
+    thousands of long texts would not fit a Python worker.  Results don't depend on it.
     """
-    path = run_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, str(BATCH_BYTES))
+    return read_table(spark, tables_dir, name)

@@ -2,6 +2,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from logsift.llm import repeated_text
@@ -19,7 +20,11 @@ def plain_removal(texts):
     return out
 
 
-def test_removal_equals_listing_all_strings(spark, odd_texts, monkeypatch):
+@pytest.mark.parametrize("common, shard", [(1 << 17, 16 << 20), (1 << 17, 2000), (3, 5000)])
+def test_removal_equals_listing_all_strings(spark, odd_texts, monkeypatch, common, shard):
+    """In one shard and many, and with common anchors spread string by string."""
+    monkeypatch.setattr(repeated_text, "COMMON", common)
+    monkeypatch.setattr(repeated_text, "SHARD", shard)
     rng = random.Random(4)
     noise = lambda n: "".join(rng.choice("abcdefgh é") for _ in range(n))
     passage, short = noise(300), noise(190)
@@ -34,17 +39,24 @@ def test_removal_equals_listing_all_strings(spark, odd_texts, monkeypatch):
     assert repeated_text.remove_repeats(docs.limit(0), "doc_id", "text").count() == 0
 
 
-def test_loser_tree_merges_runs_and_knows_what_neighbours_share():
+@pytest.mark.parametrize("width", [32, 376])
+def test_loser_tree_merges_runs_and_knows_what_neighbours_share(width):
     rng = np.random.default_rng(3)
     runs, everything = [], []
     for n in (1, 40, 7, 300, 25):
-        suffixes = rng.integers(0, 2, (n, 64), dtype=np.uint8) * (np.arange(64) > 55)
-        order, shared = repeated_text.sorted_run(suffixes.astype(np.uint8))
-        ranked = suffixes[order].astype(np.uint8)
-        rests = ranked[np.arange(64) >= shared[:, None]].tobytes()
-        runs.append(repeated_text.front_decoded(shared.tobytes(), rests, np.arange(n)))
+        strings = (rng.integers(0, 2, (n, width), dtype=np.uint8) * (np.arange(width) > width - 9)).astype(np.uint8)
+        ranked = strings[repeated_text.sorted_run(strings)[0]]
+        runs.append(repeated_text.front_decoded(*repeated_text.front_coded(ranked), width, iter(range(n))))
         everything += [row.tobytes() for row in ranked]
-    out = [(shared, suffix) for shared, suffix, _ in repeated_text.LoserTree(runs)]
-    assert [suffix for _, suffix in out] == sorted(everything)
+    out = [(shared, string) for shared, string, _ in repeated_text.LoserTree(runs, width)]
+    assert [string for _, string in out] == sorted(everything)
     for (_, a), (shared, b) in zip(out, out[1:]):
-        assert shared == next((k for k in range(64) if a[k] != b[k]), 64)
+        assert shared == next((k for k in range(width) if a[k] != b[k]), width)
+
+
+def test_anchors_do_not_depend_on_chunks(monkeypatch):
+    data = np.random.default_rng(5).integers(97, 101, 9000, dtype=np.uint8)
+    ends = np.array([3000, 3100, 9000])
+    whole = repeated_text.anchors_of(data, ends)
+    monkeypatch.setattr(repeated_text, "CHUNK", 700)
+    assert np.array_equal(repeated_text.anchors_of(data, ends), whole)
