@@ -1,16 +1,18 @@
 r"""Quotation linking: find what each message quotes and who wrote it.
 
 A quoted line starts with ``>``, once per level of quotation, with or without blanks between.
-A passage is a quoted line without its marks.  Passages and the lines that messages add
-themselves are compared by hash after normalisation (lower case, single blanks), and each
-passage is linked to the latest earlier message of its conversation that wrote the line.  A
-message replies to the latest author among its least deeply quoted passages.
-
-Common lines cost no more than others: each turn that writes or quotes a line counts once, and
-the turns are scanned in stretches, so authors and quotations are never paired.  Links use
-equality joins whose sides Spark can split.
-
-Defined cases: a NULL text has no lines.  Passages without an author are counted, not linked.
+Neighbouring lines of one level form a passage, so it does not matter how a mail program wrapped
+them.  Passages are compared by the hashes of their normalised sentences (lower case, single
+blanks), as replies often quote a part only, and each is linked to the latest earlier message of
+its conversation that wrote one of them.  A message replies to the latest author among its least
+deeply quoted passages.  The line that introduces a quotation ("On Monday Jo wrote:") leaves the
+message with it.
+
+Common sentences cost no more than others: each turn that writes or quotes one counts once, and
+the turns are scanned in stretches, so authors and quotations are never paired.  Only hashes and
+turns are compared; texts are shuffled for the last join and for the order of the result.
+
+Defined cases: a NULL text has no passages.  Passages without an author are counted, not linked.
 A message never replies to itself or to a later one.  Messages that share conversation and
 turn stay apart.  Messages without a conversation or turn are returned without links.
 """
@@ -25,6 +27,11 @@ from logsift.llm.tables import staged
 from logsift.operators.sequences import newest_before
 
 MARKS = r"^\s*((?:>[ \t]*)+)"
+#: Ends of sentences, and the last words of lines that introduce a quotation.
+SENTENCE = r"(?<=[.!?])\s+"
+INTRODUCTION = r"(?i)\b(wrote|schrieb.*|a écrit|escribió)\s*:\s*$"
+#: Stands between passages while they are joined; a blank in texts.
+BREAK = "\x00"
 #: Turns of a conversation that are scanned together.
 STRETCH = 1000
 
@@ -41,15 +48,46 @@ def parsed_lines(text: Column) -> Column:
     return F.transform(F.split(F.coalesce(text, F.lit("")), "\r?\n"), parsed)
 
 
-def passage_hash(content: Column) -> Column:
-    """Hash of a line after normalisation; NULL for a blank one."""
-    normal = F.trim(F.regexp_replace(F.lower(content), r"\s+", " "))
+def _at(lines: Column, place: Column) -> Column:
+    return F.get(lines, place.cast("int"))
+
+
+def passages(lines: Column) -> Column:
+    """Each passage with its ``level`` and the hashes of its ``sentences``."""
+
+    def marked(line: Column, k: Column) -> Column:
+        before = _at(lines, k - 1)
+        goes_on = (before["level"] == line["level"]) & (F.trim(before["content"]) != "") & (F.trim(line["content"]) != "")
+        content = F.translate(line["content"], BREAK, " ")
+        return F.when(F.coalesce(goes_on, F.lit(False)), F.concat(F.lit(" "), content)).otherwise(
+            F.concat(F.lit(BREAK), line["level"].cast("string"), F.lit(" "), content))
+
+    def hashed(passage: Column) -> Column:
+        level = F.substring_index(passage, " ", 1)
+        sentences = F.split(F.substring(passage, F.length(level) + 2, F.length(passage)), SENTENCE)
+        known = F.filter(F.transform(sentences, sentence_hash), lambda h: h.isNotNull())
+        return F.struct(level.cast("int").alias("level"), known.alias("sentences"))
+
+    joined = F.array_join(F.transform(lines, marked), "")
+    return F.filter(F.transform(F.split(F.substring(joined, 2, F.length(joined)), BREAK), hashed), lambda p: F.size(p["sentences"]) > 0)
+
+
+def sentence_hash(sentence: Column) -> Column:
+    """Hash of a sentence after normalisation; NULL for a blank one."""
+    normal = F.trim(F.regexp_replace(F.lower(sentence), r"\s+", " "))
     return F.when(normal != "", F.xxhash64(normal))
 
 
 def own_text(lines: Column) -> Column:
-    """What a message adds, without the quotations."""
-    own = F.transform(F.filter(lines, lambda l: l["level"] == 0), lambda l: l["content"])
+    """What a message adds, without the quotations and the lines that introduce them."""
+
+    def added(line: Column, k: Column) -> Column:
+        after = _at(lines, k + 1)
+        after = F.when(F.trim(after["content"]) == "", _at(lines, k + 2)).otherwise(after)
+        introduces = line["content"].rlike(INTRODUCTION) & (after["level"] > 0)
+        return (line["level"] == 0) & ~F.coalesce(introduces, F.lit(False))
+
+    own = F.transform(F.filter(lines, added), lambda l: l["content"])
     return F.btrim(F.array_join(own, "\n"), F.lit(" \t\r\n"))
 
 
@@ -60,12 +98,13 @@ def link_quotations(messages: DataFrame, conversation: str, turn: str, text: str
     and reply_to, sorted by conversation and turn, so every message follows the one it
     replies to.
     """
+    read = let(parsed_lines(F.col(text)), lambda lines: F.struct(own_text(lines).alias("text"), passages(lines).alias("passages")))
     rows = staged(messages.select(
         F.col(conversation).alias("conversation"), F.col(turn).alias("turn"),
-        F.monotonically_increasing_id().alias("row"), parsed_lines(F.col(text)).alias("lines")), "messages")
-    lines = rows.select("conversation", "turn", "row", F.explode("lines").alias("line")) \
-        .select("conversation", "turn", "row", "line.level", passage_hash(F.col("line.content")).alias("hash")) \
-        .filter("hash IS NOT NULL AND conversation IS NOT NULL AND turn IS NOT NULL")
+        F.monotonically_increasing_id().alias("row"), read.alias("read")).select("conversation", "turn", "row", "read.*"), "messages")
+    lines = rows.where("conversation IS NOT NULL AND turn IS NOT NULL") \
+        .select("conversation", "turn", "row", F.posexplode("passages").alias("passage", "of")) \
+        .select("conversation", "turn", "row", "passage", "of.level", F.explode("of.sentences").alias("hash"))
     uses = staged(lines.groupBy("conversation", "hash", "turn").agg(
         F.max(F.when(F.col("level") == 0, F.col("turn"))).alias("wrote"), (F.max("level") > 0).alias("quotes")), "uses")
     # Stored, so that both sides of the join are plain shuffles, which Spark can split.
@@ -73,12 +112,12 @@ def link_quotations(messages: DataFrame, conversation: str, turn: str, text: str
         newest_before(uses, "turn", "wrote", STRETCH, ["conversation", "hash"]).filter("quotes AND newest IS NOT NULL")
         .select("conversation", "hash", "turn", F.col("newest").alias("author")), "authors")
     linked = lines.filter("level > 0").join(authors, ["conversation", "hash", "turn"], "left") \
-        .groupBy("row").agg(
+        .groupBy("row", "passage", "level").agg(F.max("author").alias("author")).groupBy("row").agg(
             F.count("*").alias("n_passages"), F.count("author").alias("n_linked"), F.max("level").alias("depth"),
             F.min(F.when(F.col("author").isNotNull(), F.struct("level", (-F.col("author")).alias("latest")))).alias("reply"))
     none = F.lit(0).cast("long")
     return rows.join(linked, "row", "left").select(
-        "conversation", "turn", "row", let(F.col("lines"), own_text).alias("text"),
+        "conversation", "turn", "row", "text",
         F.coalesce("n_passages", none).alias("n_passages"), F.coalesce("n_linked", none).alias("n_linked"),
         F.coalesce("depth", F.lit(0)).alias("depth"), (-F.col("reply.latest")).alias("reply_to"),
     ).orderBy("conversation", "turn", "row")
