@@ -28,7 +28,7 @@ from logsift.operators.sequences import newest_before
 
 MARKS = r"^\s*((?:>[ \t]*)+)"
 #: Ends of sentences, and the last words of lines that introduce a quotation.
-SENTENCE = r"(?<=[.!?])\s+"
+SENTENCE = "(?<=[.!?]) "
 INTRODUCTION = r"(?i)\b(wrote|schrieb.*|a écrit|escribió)\s*:\s*$"
 #: Stands between passages while they are joined; a blank in texts.
 BREAK = "\x00"
@@ -64,7 +64,8 @@ def passages(lines: Column) -> Column:
 
     def hashed(passage: Column) -> Column:
         level = F.substring_index(passage, " ", 1)
-        sentences = F.split(F.substring(passage, F.length(level) + 2, F.length(passage)), SENTENCE)
+        text = F.regexp_replace(F.lower(F.substring(passage, F.length(level) + 2, F.length(passage))), r"\s+", " ")
+        sentences = F.split(text, SENTENCE)
         known = F.filter(F.transform(sentences, sentence_hash), lambda h: h.isNotNull())
         return F.struct(level.cast("int").alias("level"), known.alias("sentences"))
 
@@ -73,9 +74,8 @@ def passages(lines: Column) -> Column:
 
 
 def sentence_hash(sentence: Column) -> Column:
-    """Hash of a sentence after normalisation; NULL for a blank one."""
-    normal = F.trim(F.regexp_replace(F.lower(sentence), r"\s+", " "))
-    return F.when(normal != "", F.xxhash64(normal))
+    """Hash of a sentence; NULL for a blank one."""
+    return F.when(F.trim(sentence) != "", F.xxhash64(F.trim(sentence)))
 
 
 def own_text(lines: Column) -> Column:
@@ -84,7 +84,7 @@ def own_text(lines: Column) -> Column:
     def added(line: Column, k: Column) -> Column:
         after = _at(lines, k + 1)
         after = F.when(F.trim(after["content"]) == "", _at(lines, k + 2)).otherwise(after)
-        introduces = line["content"].rlike(INTRODUCTION) & (after["level"] > 0)
+        introduces = (after["level"] > 0) & line["content"].rlike(INTRODUCTION)
         return (line["level"] == 0) & ~F.coalesce(introduces, F.lit(False))
 
     own = F.transform(F.filter(lines, added), lambda l: l["content"])

@@ -44,6 +44,8 @@ CONTEXT = -(-(AROUND + 2) // 8) * 8
 
 #: Bytes of text in a shard (a longer text has its own), hashed together, and per merge.
 SHARD, CHUNK, MERGE = 16 << 20, 1 << 20, 64 << 20
+#: Places in a shard, as stored.
+PLACE = np.dtype("<u4")
 #: Occurrences of an anchor that are compared in one task.
 COMMON = 1 << 17
 
@@ -189,7 +191,7 @@ def _bucketed(shard: int, ranked: np.ndarray, places: np.ndarray, buckets: int)
     for k in np.unique(bucket):
         own = bucket == k
         shared, rests = front_coded(ranked[own])
-        yield {"bucket": int(k), "shard": shard, "shared": shared, "rests": rests, "places": places[own].tobytes()}
+        yield {"bucket": int(k), "shard": shard, "shared": shared, "rests": rests, "places": places[own].astype(PLACE).tobytes()}
 
 
 def _store(folder: str, buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -200,7 +202,7 @@ def _store(folder: str, buckets: int) -> Callable[[Iterator[pa.RecordBatch]], It
         path, file = shard_files.create(folder, ".zst")
         whole, sizes = b"".join(texts), [len(t) for t in texts]
         with file:
-            file.write(zstandard.compress(whole, 1))
+            file.write(zstandard.compress(whole, 3))
         shard, data = uuid.uuid4().int >> 65, np.frombuffer(whole, np.uint8)
         places = anchors_of(data, np.cumsum(sizes))
         rows = [{"bucket": -2, "shard": shard, "path": path, "ids": ids, "sizes": sizes}]
@@ -209,7 +211,7 @@ def _store(folder: str, buckets: int) -> Callable[[Iterator[pa.RecordBatch]], It
             order, shared = sorted_run(suffixes)
             ranked, places, again = suffixes[order], places[order], shared == PREFIX
             # What repeats within the shard is known already, and leaves it once.
-            rows.append({"bucket": -1, "shard": shard, "places": places[again | np.append(again[1:], False)].tobytes()})
+            rows.append({"bucket": -1, "shard": shard, "places": places[again | np.append(again[1:], False)].astype(PLACE).tobytes()})
             rows += _bucketed(shard, ranked[~again], places[~again], buckets)
         return _table(rows, schema)
 
@@ -231,7 +233,7 @@ def _store(folder: str, buckets: int) -> Callable[[Iterator[pa.RecordBatch]], It
 def _merged(table: pa.Table, width: int) -> Iterator[list]:
     """[shared, string, (shard, place)] of all strings in a bucket's runs, in order."""
     def owners(run: dict) -> Iterator[tuple[int, int]]:
-        return ((run["shard"], place) for place in np.frombuffer(run["places"], np.int64).tolist())
+        return ((run["shard"], place) for place in np.frombuffer(run["places"], PLACE).tolist())
 
     return iter(LoserTree([front_decoded(r["shared"], r["rests"], width, owners(r)) for r in table.to_pylist()], width))
 
@@ -256,7 +258,7 @@ def load(path: str) -> np.ndarray:
 def _anchors_within(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Anchors that repeat within a shard, with the hash of their suffix."""
     for row in _rows(batches):
-        places, data = np.frombuffer(row["places"], np.int64), load(row["path"])
+        places, data = np.frombuffer(row["places"], PLACE).astype(np.int64), load(row["path"])
         if len(places):
             keys = _key(np.lib.stride_tricks.sliding_window_view(data, PREFIX)[places]).view(np.int64)
             yield pa.RecordBatch.from_arrays([pa.array(np.full(len(places), row["shard"])), pa.array(places), pa.array(keys)], schema=PLACES)
