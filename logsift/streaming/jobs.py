@@ -96,7 +96,7 @@ def start_file_alerts(
     ``output_mode="append"`` emits each alert once, when its window closes.  With a
     watermark, errors dated ahead of their file's modification time are left out: one
     wrong clock would close the windows of every other server.  They are counted as
-    ``ahead`` in the query's progress, and ``start_clock_skew_log`` keeps them.
+    ``ahead`` in the query's progress; start ``start_clock_skew_log`` beside it to keep them.
     """
     lines = _log_lines(spark, log_dir, max_files)
     alerts = punctual_alerts(lines, watermark, threshold, mode) if watermark else line_alerts(lines, threshold, mode)
@@ -178,10 +178,10 @@ def start_record_alerts(
 
 def start_record_frequency(
     records: DataFrame, keys: Sequence[str], out_dir: str, checkpoint: str,
-    available_now: bool = False,
+    available_now: bool = False, topic: str = LOG_TOPIC,
 ) -> StreamingQuery:
     """Running requests, errors and error rate per key; complete output each trigger."""
-    requests = parse_requests(log_lines(records), "line", where=lambda f: f["parsed"],
+    requests = parse_requests(log_lines(records, topic), "line", where=lambda f: f["parsed"],
                               fields=(*keys, "status"))
     rates = error_frequency(requests, keys).select(*frequency_columns(keys))
     writer = BatchLog(out_dir, skip_empty=False, newest_only=True)
@@ -261,9 +261,10 @@ def start_record_break_ins(
 
 def start_record_archive(
     records: DataFrame, archive_dir: str, checkpoint: str, available_now: bool = False,
+    topic: str = LOG_TOPIC,
 ) -> StreamingQuery:
     """Append every decoded line of the log topic to a text archive (tombstones skipped)."""
-    lines = log_lines(records).where(F.col("line").isNotNull())
+    lines = log_lines(records, topic).where(F.col("line").isNotNull())
     return start_text_archive(lines, archive_dir, checkpoint, value="line",
                               available_now=available_now)
 
