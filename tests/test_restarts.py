@@ -7,7 +7,8 @@ other gets all parts at once, and both must end with the same result.
 from __future__ import annotations
 
 import os
-import time
+import subprocess
+import sys
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,8 +16,8 @@ from pyspark.sql import functions as F
 from compare import data_dir, spark_rows
 from logsift.plans.pipelines import final_counts
 from logsift.session import run_dir
-from logsift.sinks import latest_batch, read_batches, start_console
-from logsift.sources import read_landed_records, read_log_files
+from logsift.sinks import latest_batch, read_batches
+from logsift.sources import read_landed_records
 from logsift.streaming import (
     start_file_bursts,
     start_file_window_counts,
@@ -90,19 +91,24 @@ def test_topic_streams(spark, name):
     _same_after_restarts(spark, lambda i, o, c: start(read_landed_records(spark, i, streaming=True), o, c), result, land)
 
 
-def test_console_shows_the_whole_result(spark, tmp_path, capfd):
-    """A file streams in, and the console prints the running count of its lines."""
-    (tmp_path / "in").mkdir()
-    path = tmp_path / "in" / "a.log"
-    path.write_text("made-up line\nanother\n", encoding="utf-8")
-    os.utime(path, (1_772_000_000, 1_772_000_000))
-    counted = read_log_files(spark, str(tmp_path / "in"), streaming=True).groupBy().agg(F.count("*").alias("lines_so_far"))
-    query, printed, end = start_console(counted), "", time.monotonic() + 30
-    try:
-        query.processAllAvailable()
-        while "|2 " not in printed and time.monotonic() < end:  # Spark prints from another process
-            time.sleep(0.1)
-            printed += capfd.readouterr().out
-    finally:
-        query.stop()
-    assert "lines_so_far" in printed and "|2 " in printed
+CONSOLE = """
+import sys
+from pyspark.sql import functions as F
+from logsift.session import build_session
+from logsift.sinks import start_console
+from logsift.sources import read_log_files
+spark = build_session(master="local[1]", shuffle_partitions=1)
+lines = read_log_files(spark, sys.argv[1], streaming=True)
+query = start_console(lines.groupBy().agg(F.count("*").alias("lines_so_far")))
+query.processAllAvailable()
+query.stop()
+"""
+
+
+def test_console_shows_the_whole_result(tmp_path):
+    """Spark prints from a process of its own, so the job runs in one whose output can be read."""
+    (tmp_path / "a.log").write_text("made-up line\nanother\n", encoding="utf-8")
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    done = subprocess.run([sys.executable, "-c", CONSOLE, str(tmp_path)], cwd=root, capture_output=True, text=True, timeout=300)
+    assert done.returncode == 0, done.stderr[-2000:]
+    assert "lines_so_far" in done.stdout and "|2 " in done.stdout
