@@ -10,7 +10,7 @@ from logsift.sources import read_table
 __all__ = ["read_corpus", "staged"]
 
 #: Bytes of text that a Python worker gets at once; a longer text comes alone.
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 1 << 20
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
