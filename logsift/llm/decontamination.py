@@ -6,8 +6,11 @@ its windows of ``WINDOW`` consecutive words, or itself if it is shorter.
 
 The search reads a document through the last two words of the current window position.
 A shift table says how far the window can move when these two words end no benchmark
-window.  At shift zero, a bucket for the ending pair, and in it one for the starting
-pair, selects the few windows that are then compared word by word.
+window.  At shift zero, a bucket for the ending pair, sorted by a hash of the whole window,
+selects the few passages that are then compared byte by byte.
+
+The tables are numpy arrays.  The driver builds them once for at most ``BLOCK_BYTES`` of
+benchmark, and Spark broadcasts them.
 
 Defined cases: NULL texts and texts without words are never contaminated, and such items
 match nothing.  Items sharing an id count once; an item without an id still marks words
@@ -18,6 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
@@ -27,8 +31,12 @@ from logsift.llm.text_functions import per_text
 
 WINDOW = 10
 
-#: Bytes of benchmark text whose tables a Python worker holds at once (about 100 MB).
-BLOCK_BYTES = 2 << 20
+#: Bytes of benchmark text whose tables a Python worker holds at once.
+BLOCK_BYTES = 64 << 20
+
+#: Odd factors that spread the bits of a hash.
+MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
+HIGH, HALF = np.uint64(0xFFFFFFFF00000000), np.uint64(32)
 
 #: Maps separators to a space and capitals to lower case, byte by byte.
 WORD_BYTES = bytes(
@@ -48,68 +56,121 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode().translate(WORD_BYTES).split()
 
 
+class Words:
+    """The words of a text with one space between them, and a hash of each."""
+
+    def __init__(self, *texts: str | None):
+        self.text = b" ".join(filter(None, (b" ".join(words_of(text)) for text in texts)))
+        spaces = np.flatnonzero(np.frombuffer(self.text, np.uint8) == 0x20)
+        some = [0] if self.text else []
+        self.starts = np.concatenate([some, spaces + 1]).astype(np.int64)
+        self.ends = np.concatenate([spaces, [len(self.text)] * len(some)]).astype(np.int64)
+        # First and last eight bytes of each word; words equal in both and in length are told apart when compared.
+        around = bytes(8) + self.text + bytes(8)
+        eight = np.ndarray(len(around) - 7, "<u8", around, strides=(1,))
+        size = self.ends - self.starts
+        spare = (8 * (8 - np.minimum(size, 8))).astype(np.uint64)
+        codes = (eight[self.starts + 8] << spare) * MIX[0] ^ (eight[self.ends] >> spare) * MIX[1]
+        self.codes = _mixed(codes + size.astype(np.uint64))
+
+    def __len__(self) -> int:
+        return len(self.codes)
+
+
+def _mixed(codes: np.ndarray) -> np.ndarray:
+    codes = (codes ^ codes >> HALF) * MIX[2]
+    return codes ^ codes >> HALF
+
+
 class WuManber:
-    """Search for windows of one length, in words."""
-
-    def __init__(self, length: int):
-        self.length = length
-        self.block = min(2, length)
-        self.skip = length - self.block + 1
-        self.shift: dict[tuple[bytes, ...], int] = {}
-        self.buckets: dict[tuple[bytes, ...], dict[tuple[bytes, ...], dict[tuple[bytes, ...], set[str]]]] = {}
-
-    def add(self, window: tuple[bytes, ...], item: str | None) -> None:
-        for end in range(self.block, self.length + 1):
-            pair = window[end - self.block:end]
-            self.shift[pair] = min(self.shift.get(pair, self.skip), self.length - end)
-        by_start = self.buckets.setdefault(window[-self.block:], {})
-        items = by_start.setdefault(window[:self.block], {}).setdefault(window, set())
-        if item is not None:
-            items.add(item)
-
-    def find(self, words: list[bytes]) -> Iterable[tuple[int, set[str]]]:
-        """(start, items) of every occurrence, by start."""
-        length, block, skip, shift = self.length, self.block, self.skip, self.shift.get
-        end, last = length, len(words)
-        while end <= last:
-            pair = tuple(words[end - block:end])
-            if step := shift(pair, skip):
-                end += step
-                continue
-            start = end - length
-            same_start = self.buckets[pair].get(tuple(words[start:start + block]))
-            if same_start:
-                items = same_start.get(tuple(words[start:end]))
-                if items is not None:
-                    yield start, items
-            end += 1
-
-
-def build_matchers(items: list[tuple[str | None, str | None]], window: int) -> list[WuManber]:
+    """Search for all windows of one length, in words, of some items."""
+
+    def __init__(self, length: int, items: list[int], texts: list[str]):
+        self.length, self.block = length, min(2, length)
+        words = Words(*texts)
+        self.text = words.text
+        item = np.repeat(np.array(items, np.int64), [len(words_of(text)) for text in texts])
+        windows = np.arange(len(words) - length + 1)
+        windows = windows[item[windows] == item[windows + length - 1]]
+        pairs = self._pairs(words)
+        self.spare = np.uint64(64 - min(26, len(words).bit_length() + 3))
+        self.shift = np.full(1 << 64 - int(self.spare), min(255, length - self.block + 1), np.uint8)
+        for left in range(length - self.block, -1, -1):
+            self.shift[pairs[windows + length - self.block - left] >> self.spare] = min(255, left)
+        keys = self._keys(words, pairs, windows)
+        order = np.argsort(keys, kind="stable")
+        keys, windows = keys[order], windows[order]
+        low, high = words.starts[windows], words.ends[windows + length - 1]
+        new = np.ones(len(keys), bool)
+        for k in np.flatnonzero(keys[1:] == keys[:-1]) + 1:
+            new[k] = self.text[low[k]:high[k]] != self.text[low[k - 1]:high[k - 1]]
+        # Each different passage once, with the items that hold it.
+        self.keys, self.low, self.high = keys[new], low[new].astype(np.uint32), high[new].astype(np.uint32)
+        owned = np.unique((np.cumsum(new) - 1) << 32 | item[windows])
+        self.owners = (owned & 0xFFFFFFFF).astype(np.uint32)
+        self.first = np.searchsorted(owned >> 32, np.arange(len(self.keys) + 1)).astype(np.uint32)
+
+    def _pairs(self, words: Words) -> np.ndarray:
+        codes = words.codes
+        return codes if self.block == 1 else _mixed(codes[:-1] * MIX[0] + codes[1:])
+
+    def _keys(self, words: Words, pairs: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """Hash of the last two words, then one of the whole window."""
+        whole = np.zeros(len(starts), np.uint64)
+        for k in range(self.length):
+            whole = whole * MIX[1] + words.codes[starts + k]
+        return pairs[starts + self.length - self.block] & HIGH | _mixed(whole) >> HALF
+
+    def find(self, words: Words) -> tuple[list[int], set[int]]:
+        """Where windows occur, in order, and the items they belong to."""
+        if len(words) < self.length:
+            return [], set()
+        pairs, before = self._pairs(words), self.length - self.block
+        shifts = self.shift[pairs >> self.spare].tobytes()
+        at, last, stops = before, len(shifts), []
+        while at < last:
+            if step := shifts[at]:
+                at += step
+            else:
+                stops.append(at - before)
+                at += 1
+        starts = np.array(stops, np.int64)
+        keys = self._keys(words, pairs, starts)
+        nearest = np.searchsorted(self.keys, keys)
+        found, passages = [], set()
+        for k in np.flatnonzero(self.keys[np.minimum(nearest, len(self.keys) - 1)] == keys):
+            start, other = int(starts[k]), int(nearest[k])
+            passage = words.text[words.starts[start]:words.ends[start + self.length - 1]]
+            while other < len(self.keys) and self.keys[other] == keys[k]:
+                if self.text[self.low[other]:self.high[other]] == passage:
+                    found.append(start)
+                    passages.add(other)
+                    break
+                other += 1
+        return found, {int(item) for p in passages for item in self.owners[self.first[p]:self.first[p + 1]]}
+
+
+def build_matchers(texts: list[str | None], window: int) -> list[WuManber]:
     """One matcher for full windows and one for each length of a shorter item."""
-    matchers: dict[int, WuManber] = {}
-    for item, text in items:
-        words = words_of(text)
-        length = min(window, len(words))
-        if length:
-            matcher = matchers.setdefault(length, WuManber(length))
-            for start in range(len(words) - length + 1):
-                matcher.add(tuple(words[start:start + length]), item)
-    return list(matchers.values())
-
-
-def search(matchers: list[WuManber], text: str | None) -> dict:
+    by_length: dict[int, list[int]] = {}
+    for item, text in enumerate(texts):
+        by_length.setdefault(min(window, len(words_of(text))), []).append(item)
+    return [WuManber(length, items, [texts[k] for k in items]) for length, items in by_length.items() if length]
+
+
+def search(matchers: list[WuManber], names: list[str | None], text: str | None) -> dict:
     """Merged word spans inside any occurrence, and the items that occur."""
-    words = words_of(text)
+    words = Words(text)
     found: list[tuple[int, int]] = []
-    items: set[str] = set()
+    items: set[int] = set()
     for matcher in matchers:
-        for start, own in matcher.find(words):
+        places, own = matcher.find(words)
+        for start in places:
             if found and found[-1][0] <= start <= found[-1][1]:
                 found[-1] = (found[-1][0], max(found[-1][1], start + matcher.length))
             else:
                 found.append((start, start + matcher.length))
-            items |= own
+        items |= own
     starts, ends = [], []
     for start, end in sorted(found):
         if ends and start <= ends[-1]:
@@ -117,15 +178,12 @@ def search(matchers: list[WuManber], text: str | None) -> dict:
         else:
             starts.append(start)
             ends.append(end)
-    return {"n_words": len(words), "starts": starts, "ends": ends, "items": sorted(items)}
+    return {"n_words": len(words), "starts": starts, "ends": ends, "items": sorted({names[k] for k in items} - {None})}
 
 
 def _searcher(items: list[tuple[str | None, str | None]], window: int) -> Callable[[Column], Column]:
-    def build() -> Callable[[str | None], dict]:
-        matchers = build_matchers(items, window)
-        return lambda text: search(matchers, text)
-
-    return per_text(build, HITS)
+    names, matchers = [item for item, _ in items], build_matchers([text for _, text in items], window)
+    return per_text(lambda: lambda text: search(matchers, names, text), HITS)
 
 
 def _blocks(benchmark: DataFrame, item_id: str, text: str, block_bytes: int) -> Iterable[list[tuple]]:

@@ -48,6 +48,14 @@ def test_search_equals_comparing_all_windows(spark, odd_texts):
             assert got.contaminated == (got.n_hit > 0)
 
 
+def test_long_words_that_differ_in_the_middle():
+    near, passage = ("a" * 9 + middle + "b" * 9 for middle in "xy")
+    matchers = decontamination.build_matchers([f"{passage} {passage}", None, f"{passage} {passage}"], 2)
+    find = lambda text: decontamination.search(matchers, ["first", "none", "copy"], text)
+    assert find(f"{near} {passage} {near}")["items"] == []
+    assert find(f"{near} {passage} {passage}") == {"n_words": 3, "starts": [1], "ends": [3], "items": ["copy", "first"]}
+
+
 def test_odd_tables(spark, odd_docs):
     empty = spark.createDataFrame([], "item_id long, text string")
     found = decontamination.find_contamination(odd_docs, empty, into="found")
