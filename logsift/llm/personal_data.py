@@ -7,9 +7,11 @@ else is written like a number people give out.  Gradient-boosted trees score eac
 its format and the words before it, and proposals above a threshold are added.
 
 The trees learn from proposals that are decided: a base match confirms them, or their form
-refutes them (dates, parts of identifiers, too many digits, prose around "at").  They judge
+refutes them (dates, parts of identifiers, digits in one run that no word announces, numbers of
+books, orders and the like, too many digits, prose around "at").  They judge
 the others.  They do not see what confirms: country prefixes are cut off, an address with a sign
-looks like one in words, and neither the check digit nor adjoining letters are features.  So
+looks like one in words, numbers count by the sizes of their digit groups, however they are
+separated, and neither the check digit nor adjoining letters are features.  So
 an open proposal scores like the confirmed ones that share its layout and context.  The trees are
 fitted on ``TRAINING_ROWS`` decided proposals at most, half of a small table, in hash order.
 The threshold is set on all other decided ones, so that ``PRECISION`` of those it accepts are
@@ -56,11 +58,16 @@ STEPS = 10_000
 CONTEXT = 24
 
 DATE = r"^(?:[0-9]{4}([./-])[0-9]{1,2}\1[0-9]{1,2}|[0-9]{1,2}([./-])[0-9]{1,2}\2[0-9]{4})(?![0-9])"
+#: A book number.
+ISBN = r"^97[89](?:[\x20-]?[0-9]){10}$"
 
 #: Words that announce a number to call or to pay with, or an address to write to.
-CALL_WORDS = "phone|tel|call|mobile|fax|ring|whatsapp|telefon|móvil|téléphone"
+CALL_WORDS = r"phone|telefon|\b(?:tel|call|mobile|fax|ring|whatsapp|móvil|téléphone)"
 PAY_WORDS = "card|visa|master|pay|credit|karte|tarjeta|carte"
 MAIL_WORDS = "mail|write|contact|reach|schreib|kontakt|correo|escrib|courriel|écri"
+#: What stands just before a number that names a thing.
+THING_WORDS = (r"\b(?:isbn|order|invoice|ref|reference|serial|part|item|bestellung|rechnung|pedido|factura|commande|facture)"
+               r"\W*(?:(?:no|nr|number|id)\b\W*)?$")
 
 
 def matches(text: Column, pattern: str, kind: str) -> Column:
@@ -119,9 +126,10 @@ def marked(span: Column) -> Column:
 
 def refuted(span: Column) -> Column:
     """Whether the form of a proposal tells that it is something else."""
-    value = span["value"]
-    prose = ~marked(span) & ~F.lower(span["before"]).rlike(MAIL_WORDS)
-    other = value.rlike(DATE) | span["before"].rlike(r"\w$") | F.coalesce(span["after"].rlike(r"^\w"), F.lit(False)) \
+    value, before = span["value"], F.lower(span["before"])
+    prose = ~marked(span) & ~before.rlike(MAIL_WORDS)
+    bare = value.rlike("^[0-9]+$") & ~before.rlike(f"{CALL_WORDS}|{PAY_WORDS}")
+    other = bare | value.rlike(f"{DATE}|{ISBN}") | before.rlike(rf"\w$|{THING_WORDS}") | F.coalesce(span["after"].rlike(r"^\w"), F.lit(False)) \
         | (F.length(digits(value)) > 15)
     return F.when(span["kind"] == "written", prose).otherwise(other)
 
@@ -129,15 +137,16 @@ def refuted(span: Column) -> Column:
 def features(span: Column) -> dict[str, Column]:
     """Layout and context of a proposal, without what confirms it."""
     written, before = span["kind"] == "written", F.lower(span["before"])
-    # The layout of an address says nothing; that of a number counts from the area code on.
-    value = F.when(written, "").otherwise(F.regexp_replace(span["value"], r"^\+(?:[0-9]{1,3}[\x20./-]+)?", ""))
-    count = lambda characters: F.length(value) - F.length(F.translate(value, characters, ""))
+    # An address in words has no digits that count; a number's are taken from the area code on.
+    value = F.when(written, "").otherwise(F.regexp_replace(span["value"], r"^(?:\+(?:[0-9]{1,3}[\x20./-]+)?|\(?0)", ""))
+    groups = let(F.split(value, "[^0-9]+"), lambda parts: F.filter(F.transform(parts, F.length), lambda size: size > 0))
     return {
         "written": written.cast("int"), "marked": (written & marked(span)).cast("int"),
-        "length": F.length(value), "digits": F.length(digits(value)),
-        "dots": count("."), "blanks": count(" "), "dashes": count("-"), "brackets": count("()"), "slashes": count("/"),
-        "groups": F.size(F.split(value, "[^0-9]+")), "call_words": before.rlike(CALL_WORDS).cast("int"),
+        "groups": F.size(groups), "first": F.coalesce(F.get(groups, F.lit(0)), F.lit(0)),
+        "last": F.coalesce(F.get(F.reverse(groups), F.lit(0)), F.lit(0)), "longest": F.coalesce(F.array_max(groups), F.lit(0)),
+        "call_words": before.rlike(CALL_WORDS).cast("int"),
         "pay_words": before.rlike(PAY_WORDS).cast("int"), "mail_words": before.rlike(MAIL_WORDS).cast("int"),
+        "thing_words": before.rlike(THING_WORDS).cast("int"),
     }
 
 
