@@ -10,7 +10,7 @@ message with it.
 
 Common sentences cost no more than others: each turn that writes or quotes one counts once, and
 the turns are scanned in stretches, so authors and quotations are never paired.  Only hashes and
-turns are compared; texts are shuffled for the last join and for the order of the result.
+turns are compared; texts are shuffled once, for the order of the result.
 
 Defined cases: a NULL text has no passages.  Passages without an author are counted, not linked.
 A message never replies to itself or to a later one.  Messages that share conversation and
@@ -19,7 +19,7 @@ turn stay apart.  Messages without a conversation or turn are returned without l
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logsift.llm.expressions import let
@@ -112,12 +112,17 @@ def link_quotations(messages: DataFrame, conversation: str, turn: str, text: str
         newest_before(uses, "turn", "wrote", STRETCH, ["conversation", "hash"]).filter("quotes AND newest IS NOT NULL")
         .select("conversation", "hash", "turn", F.col("newest").alias("author")), "authors")
     linked = lines.filter("level > 0").join(authors, ["conversation", "hash", "turn"], "left") \
-        .groupBy("row", "passage", "level").agg(F.max("author").alias("author")).groupBy("row").agg(
+        .groupBy("conversation", "turn", "row", "passage", "level").agg(F.max("author").alias("author")) \
+        .groupBy("conversation", "turn", "row").agg(
             F.count("*").alias("n_passages"), F.count("author").alias("n_linked"), F.max("level").alias("depth"),
             F.min(F.when(F.col("author").isNotNull(), F.struct("level", (-F.col("author")).alias("latest")))).alias("reply"))
-    none = F.lit(0).cast("long")
-    return rows.join(linked, "row", "left").select(
-        "conversation", "turn", "row", "text",
-        F.coalesce("n_passages", none).alias("n_passages"), F.coalesce("n_linked", none).alias("n_linked"),
-        F.coalesce("depth", F.lit(0)).alias("depth"), (-F.col("reply.latest")).alias("reply_to"),
-    ).orderBy("conversation", "turn", "row")
+    # Links travel to their messages within the final order, so texts are shuffled once.
+    order, none = ("conversation", "turn", "row"), F.lit(0).cast("long")
+    links = staged(linked.select(*order, F.struct("n_passages", "n_linked", "depth", "reply").alias("link")), "links")
+    both = rows.select(*order, "text", F.lit(True).alias("message")).unionByName(links, allowMissingColumns=True)
+    link = F.max("link").over(Window.partitionBy(*order))
+    return both.repartitionByRange(*order).withColumn("link", link).where("message").select(
+        *order, "text",
+        F.coalesce("link.n_passages", none).alias("n_passages"), F.coalesce("link.n_linked", none).alias("n_linked"),
+        F.coalesce("link.depth", F.lit(0)).alias("depth"), (-F.col("link.reply.latest")).alias("reply_to"),
+    ).orderBy(*order)
