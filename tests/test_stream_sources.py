@@ -8,6 +8,7 @@ from compare import data_dir
 from logsift.plans import kafka
 from logsift.session import run_dir
 from logsift.sources import read_table
+from logsift.sources.files import files_per_trigger
 from logsift.streaming import start_file_error_count, start_record_alerts
 
 
@@ -52,3 +53,8 @@ def test_alerts_come_from_the_subscribed_topic(spark):
         start_record_alerts(kafka.record_stream(spark, folder), out, f"{out}-ck", available_now=True,
                             topic=topic).awaitTermination()
         assert os.path.exists(f"{out.removeprefix('file:')}/alerts") == found
+
+
+def test_a_large_backlog_takes_a_bounded_number_of_triggers():
+    assert [files_per_trigger(files, 64) for files in (0, 10, 1024)] == [64, 64, 64]
+    assert [-(-files // files_per_trigger(files, 64)) for files in (2_616, 26_160, 1_000_000)] == [16, 16, 16]
