@@ -7,6 +7,7 @@ import os
 from compare import data_dir
 from logsift.plans import kafka
 from logsift.session import run_dir
+from logsift.sinks import append_archive
 from logsift.sources import read_table
 from logsift.sources.files import files_per_trigger
 from logsift.streaming import start_file_error_count, start_record_alerts
@@ -58,3 +59,11 @@ def test_alerts_come_from_the_subscribed_topic(spark):
 def test_a_large_backlog_takes_a_bounded_number_of_triggers():
     assert [files_per_trigger(files, 64) for files in (0, 10, 1024)] == [64, 64, 64]
     assert [-(-files // files_per_trigger(files, 64)) for files in (2_616, 26_160, 1_000_000)] == [16, 16, 16]
+
+
+def test_an_archive_keeps_one_file_per_source_file(spark, tmp_path):
+    # Made-up lines of two log files, read by several tasks.
+    rows = [(f"/logs/{i % 2}.log", f"line {i}") for i in range(40)]
+    append_archive(spark.createDataFrame(rows, "file_name string, value string").repartition(4), str(tmp_path / "archive"))
+    assert len(list(tmp_path.glob("archive/file_name=*/*.txt"))) == 2
+    assert sorted(map(tuple, spark.read.text(str(tmp_path / "archive")).select("file_name", "value").collect())) == sorted(rows)
