@@ -72,9 +72,9 @@ def page_error_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
 def error_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ways of up to three pages that customers took before they met an error on a page."""
     timed = distinct_requests(spark, tables_dir, ("ip", "url", "event_time", "status"), _parsed)
-    requests = staged(timed.withColumn("path", url_path(F.col("url"))), "requests")
+    requests = staged(timed.withColumn("path", url_path(F.col("url"))).drop("url"), "requests")
     patterns = page_patterns(requests.select("path").distinct())
-    pages = requests.where("event_time IS NOT NULL").join(patterns, "path").withColumnRenamed("pattern", "page")
+    pages = requests.where("event_time IS NOT NULL").join(patterns, "path").withColumnRenamed("pattern", "page").drop("path")
     return ways_to_errors(with_visit(pages), ("event_time", *KEY))
 
 

@@ -19,6 +19,7 @@ from logsift.operators.health import health_between, hourly_summaries
 from logsift.operators.pages import page_patterns, steady_stretches
 from logsift.plans import reports
 from logsift.session import run_dir
+from logsift.sinks.outputs import staged
 from logsift.streaming.error_report import read_error_report, start_error_report
 
 SCALES = ["odd", "sf0.01"]
@@ -320,3 +321,15 @@ def test_error_report_updates_changed_days_only(spark):
         written.append({tuple(r) for r in files.collect()})
     assert set(map(tuple, read_error_report(spark, f"{work}/report").collect())) == plain_report(requests("sf0.01"))
     assert written[0] & written[1] and written[1] - written[0]  # some days stayed, others were written
+
+
+def test_error_paths_store_no_urls_with_the_dated_requests(spark, monkeypatch):
+    stored = {}
+
+    def noted(df, name):
+        stored[name] = df.columns
+        return staged(df, name)
+
+    monkeypatch.setattr("logsift.operators.ways.staged", noted)
+    assert reports.error_paths(spark, data_dir("sf0.001")).columns == ["path", "visits", "lead_visits"]
+    assert set(stored["dated-requests"]) == {"file_name", "line_no", "ip", "event_time", "status", "weight", "page"}
