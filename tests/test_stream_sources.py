@@ -10,7 +10,7 @@ from logsift.session import run_dir
 from logsift.sinks import append_archive
 from logsift.sources import read_table
 from logsift.sources.files import files_per_trigger
-from logsift.streaming import start_file_error_count, start_record_alerts
+from logsift.streaming import start_file_alerts, start_file_error_count, start_record_alerts
 
 
 def _alerts(spark, tables):
@@ -67,3 +67,23 @@ def test_an_archive_keeps_one_file_per_source_file(spark, tmp_path):
     append_archive(spark.createDataFrame(rows, "file_name string, value string").repartition(4), str(tmp_path / "archive"))
     assert len(list(tmp_path.glob("archive/file_name=*/*.txt"))) == 2
     assert sorted(map(tuple, spark.read.text(str(tmp_path / "archive")).select("file_name", "value").collect())) == sorted(rows)
+
+
+def _with_many_partitions(spark, start, tmp_path):
+    """Run a stream over made-up failures in a session that shuffles into 40 partitions."""
+    (tmp_path / "logs").mkdir()
+    (tmp_path / "logs" / "a.log").write_text("".join(
+        f'10.0.0.{i} - - [02/Mar/2026:00:00:01 +0000] "GET /x HTTP/1.1" 500 5 "-" "ua"\n' * 2 for i in range(60)))
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 40)
+    try:
+        start(spark, str(tmp_path / "logs"), str(tmp_path / "out"), str(tmp_path / "ck"), available_now=True).awaitTermination()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+
+
+def test_state_has_no_more_partitions_than_cores_need(spark, tmp_path):
+    _with_many_partitions(spark, start_file_alerts, tmp_path)
+    assert len([p for p in (tmp_path / "ck/state/0").iterdir() if p.name.isdigit()]) == 8
+    assert spark.read.parquet(str(tmp_path / "out/alerts")).count() == 60
