@@ -18,6 +18,8 @@ from logsift.sources.files import LINE_SEP
 
 BATCH_COLUMN = "batch_id"
 TURN_COLUMN = "turn"
+#: Rows of a batch that one task writes to one file where files are gathered.
+ROWS_PER_FILE = 100_000
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int, by: Sequence[str] = (), newest_only: bool = False) -> None:
@@ -38,8 +40,8 @@ class BatchLog:
     Empty batches are skipped unless ``skip_empty`` is off (a complete-mode
     result is written even when it is empty).  ``echo`` prints up to that many
     values of ``text_column`` per batch on the driver, like a console feed.
-    ``gather`` lets adaptive execution size the files to a batch's output, so that a
-    stream of small updates does not leave one file per state partition per batch.
+    ``gather`` sizes the files to a batch's output, so that a stream of small updates
+    does not leave one file per state partition per batch.
     ``newest_only`` keeps only the current result, for complete-mode queries.
     """
 
@@ -62,13 +64,15 @@ class BatchLog:
         self.newest_only = newest_only
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        # Cache first: the emptiness test, the writes and the echo then share one
+        # Cache first: the count, the writes and the echo then share one
         # evaluation of the micro-batch instead of re-running its plan each time.
         batch = batch.persist()
         try:
-            if self.skip_empty and batch.isEmpty():
+            rows = batch.count()
+            if self.skip_empty and not rows:
                 return
-            out = batch.hint("rebalance") if self.gather else batch
+            # Adaptive execution, which could do this, is off in streams with state.
+            out = batch.coalesce(-(-rows // ROWS_PER_FILE) or 1) if self.gather else batch
             write_batch(out, self.path, batch_id, newest_only=self.newest_only)
             if self.text_path:
                 (out.select(self.text_column).write.mode("overwrite")
@@ -76,7 +80,7 @@ class BatchLog:
             if self.echo:
                 for row in batch.select(self.text_column).limit(self.echo).collect():
                     print(row[0])
-                if (more := batch.count() - self.echo) > 0:
+                if (more := rows - self.echo) > 0:
                     print(f"... and {more} more")
         finally:
             batch.unpersist()

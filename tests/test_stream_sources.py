@@ -10,7 +10,7 @@ from logsift.session import run_dir
 from logsift.sinks import append_archive
 from logsift.sources import read_table
 from logsift.sources.files import files_per_trigger
-from logsift.streaming import start_file_alerts, start_file_error_count, start_record_alerts
+from logsift.streaming import start_file_alerts, start_file_error_count, start_file_window_counts, start_record_alerts
 
 
 def _alerts(spark, tables):
@@ -87,3 +87,9 @@ def test_state_has_no_more_partitions_than_cores_need(spark, tmp_path):
     _with_many_partitions(spark, start_file_alerts, tmp_path)
     assert len([p for p in (tmp_path / "ck/state/0").iterdir() if p.name.isdigit()]) == 8
     assert spark.read.parquet(str(tmp_path / "out/alerts")).count() == 60
+
+
+def test_a_small_batch_is_one_file(spark, tmp_path):
+    _with_many_partitions(spark, start_file_window_counts, tmp_path)
+    assert len(list(tmp_path.glob("out/batch_id=0/*.parquet"))) == 1
+    assert spark.read.parquet(str(tmp_path / "out")).count() == 60
