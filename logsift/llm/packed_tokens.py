@@ -23,6 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -44,6 +45,8 @@ BATCH_IDS = 1 << 20
 
 def pack(ids: np.ndarray, bits: int) -> bytes:
     """``ids`` at ``bits`` bits each, most significant bit first."""
+    if bits == 16:
+        return ids.astype(">u2").tobytes()
     spread = np.unpackbits(ids.astype(">u4").view(np.uint8)).reshape(-1, 32)
     return np.packbits(spread[:, 32 - bits:]).tobytes()
 
@@ -142,26 +145,31 @@ class WordEncoder:
     #: Marks that may follow a word; they never join its letters.
     MARKS = ".,;:!?#*$%&()"
     PROBES = ("the", "sequence", "naïveté", "größe", "a")
+    #: Words without their marks whose ids are kept, as many come back with other marks.
+    KEPT = 1 << 18
 
     def __init__(self, tokenizer: bytes):
+        self._letters = functools.lru_cache(self.KEPT)(self._letters)
         self.backend = Tokenizer.from_buffer(tokenizer)
         self.model, self.characters = self.backend.model, byte_characters()
-        self.marks: dict[str, list[int]] = {"": []}
+        self.marks: dict[str, tuple[int, ...]] = {"": ()}
         self.direct = all(self._letters(word) == self._cleaned([word])[0] for word in self.PROBES)
 
-    def _cleaned(self, words: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.backend.encode_batch_fast(words, add_special_tokens=False)]
+    def _cleaned(self, words: list[str]) -> list[tuple[int, ...]]:
+        return [tuple(e.ids) for e in self.backend.encode_batch_fast(words, add_special_tokens=False)]
 
-    def _letters(self, word: str) -> list[int]:
-        return [t.id for t in self.model.tokenize(word.encode().decode("latin-1").translate(self.characters))]
+    def _letters(self, word: str) -> tuple[int, ...]:
+        if not word.isascii():
+            word = word.encode().decode("latin-1").translate(self.characters)
+        return tuple([t.id for t in self.model.tokenize(word)])
 
-    def __call__(self, words: list[bytes]) -> list[list[int]]:
-        out: list[list[int] | None] = []
+    def __call__(self, words: list[bytes]) -> list[tuple[int, ...]]:
+        out: list[tuple[int, ...] | None] = []
         for word in map(bytes.decode, words):
             stem = word.rstrip(self.MARKS)
             mark = word[len(stem):]
             # Up to U+00FF every letter has one lower-case form, and none joins the one before it.
-            if self.direct and len(mark) <= 4 and stem.isalpha() and max(stem) <= "ÿ":
+            if self.direct and len(mark) <= 4 and stem.isalpha() and (stem.isascii() or max(stem) <= "ÿ"):
                 if mark not in self.marks:
                     self.marks[mark] = self._cleaned([mark])[0]
                 out.append(self._letters(stem.lower()) + self.marks[mark])
@@ -178,14 +186,26 @@ def word_encoder(tokenizer: bytes) -> tuple[PartEncoder, int]:
     return PartEncoder(encoder), encoder.backend.get_vocab_size(with_added_tokens=True)
 
 
-def words(text: str | None) -> list[bytes]:
-    """The parts of a text that the tokenizer treats on their own.
+def words(texts: pa.Array) -> pa.ListArray:
+    """The parts of each text that the tokenizer treats on their own, some of them empty.
 
     It lower-cases text, so capitals need no entries of their own; only the names of
     special tokens are told apart by case.
     """
-    data = (text or "").encode()
-    return (data if b"<|" in data else data.lower()).split()
+    texts = pc.fill_null(texts, "")
+    return pc.ascii_split_whitespace(pc.if_else(pc.match_substring(texts, "<|"), texts, pc.ascii_lower(texts)))
+
+
+def encode_texts(encode: PartEncoder, texts: pa.Array) -> Iterator[np.ndarray]:
+    """The ids of each text; every distinct word is looked up once."""
+    parts = words(texts)
+    found = parts.flatten().dictionary_encode()
+    distinct = found.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False).tolist()
+    distinct = pa.array(encode.each(distinct), pa.large_binary())
+    _, ends, data = distinct.take(found.indices).buffers()
+    ids = np.frombuffer(data or b"", np.uint32)
+    ends = np.frombuffer(ends, np.int64)[parts.offsets.to_numpy()] // 4
+    return (ids[start:end] for start, end in zip(ends[:-1], ends[1:]))
 
 
 def write_tokens(docs: DataFrame, tokenizer: bytes, end_id: int, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -203,8 +223,7 @@ def write_tokens(docs: DataFrame, tokenizer: bytes, end_id: int, doc_id: str = "
             if writer is None:
                 path, file = shard_files.create(folder, SUFFIX)
                 writer = Writer(file, max(size - 1, end_id, 1).bit_length())
-            encoded = encode([words(t) for t in batch.column(1).to_pylist()])
-            for key, ids in zip(batch.column(0).to_pylist(), encoded):
+            for key, ids in zip(batch.column(0).to_pylist(), encode_texts(encode, batch.column(1))):
                 writer.add(key, np.append(ids, np.uint32(end_id)))
         if writer is not None:
             writer.close()

@@ -1,11 +1,13 @@
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from logsift.llm import packed_tokens, shard_files
+from logsift.llm.part_encoder import PartEncoder
 
 
 @pytest.mark.parametrize("bits", [1, 7, 16, 17, 32])
@@ -46,3 +48,15 @@ def test_files_hold_what_the_tokenizer_gives(spark, odd_docs, odd_texts):
         want[row.doc_id].remove(ids)
         at += len(ids)
     assert packed_tokens.read_tokens(packed_tokens.write_tokens(docs.limit(0), model, 2)).count() == 0
+
+
+def test_a_word_is_tokenized_once_whatever_marks_follow():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), "rb") as file:
+        model = file.read()
+    encoder = packed_tokens.WordEncoder(model)
+    before = encoder._letters.cache_info().misses
+    texts = ["Tea  tea, tea.\x0b", None, "", "\u00a0tea;\ttea <|endoftext|> Tea"]
+    found = packed_tokens.encode_texts(PartEncoder(encoder), pa.array(texts))
+    library = Tokenizer.from_buffer(model)
+    assert [ids.tolist() for ids in found] == [library.encode(t or "", add_special_tokens=False).ids for t in texts]
+    assert encoder._letters.cache_info().misses == before + 1
