@@ -69,7 +69,7 @@ def test_an_archive_keeps_one_file_per_source_file(spark, tmp_path):
     assert sorted(map(tuple, spark.read.text(str(tmp_path / "archive")).select("file_name", "value").collect())) == sorted(rows)
 
 
-def _with_many_partitions(spark, start, tmp_path):
+def _with_many_partitions(spark, start, tmp_path, **options):
     """Run a stream over made-up failures in a session that shuffles into 40 partitions."""
     (tmp_path / "logs").mkdir()
     (tmp_path / "logs" / "a.log").write_text("".join(
@@ -77,7 +77,8 @@ def _with_many_partitions(spark, start, tmp_path):
     usual = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", 40)
     try:
-        start(spark, str(tmp_path / "logs"), str(tmp_path / "out"), str(tmp_path / "ck"), available_now=True).awaitTermination()
+        start(spark, str(tmp_path / "logs"), str(tmp_path / "out"), str(tmp_path / "ck"), available_now=True,
+              **options).awaitTermination()
         assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", usual)
@@ -89,6 +90,12 @@ def test_state_has_no_more_partitions_than_cores_need(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path / "out/alerts")).count() == 60
 
 
+def test_state_that_a_watermark_evicts_has_fewer_partitions(spark, tmp_path):
+    _with_many_partitions(spark, start_file_alerts, tmp_path, watermark="10 seconds")
+    assert len([p for p in (tmp_path / "ck/state/0").iterdir() if p.name.isdigit()]) == 2
+    assert spark.read.parquet(str(tmp_path / "out/alerts")).count() == 60
+
+
 def test_a_small_batch_is_one_file(spark, tmp_path):
     _with_many_partitions(spark, start_file_window_counts, tmp_path)
     assert len(list(tmp_path.glob("out/batch_id=0/*.parquet"))) == 1
