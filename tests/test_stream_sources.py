@@ -6,7 +6,7 @@ import os
 
 from compare import data_dir
 from logsift.plans import kafka
-from logsift.session import run_dir
+from logsift.session import list_in_few_tasks, run_dir
 from logsift.sinks import append_archive
 from logsift.sources import read_table
 from logsift.sources.files import files_per_trigger
@@ -96,6 +96,20 @@ def test_state_that_a_watermark_evicts_has_fewer_partitions(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path / "out/alerts")).count() == 60
 
 
+def test_a_trigger_of_some_files_lists_them_without_a_job(spark, tmp_path):
+    for i in range(40):
+        (tmp_path / f"{i}.log").write_text(f"line {i}\n")
+    session, group = spark.newSession(), f"listing {tmp_path}"
+    list_in_few_tasks(session)
+    session.sparkContext.setJobGroup(group, "list log files")
+    try:
+        lines = session.read.text([str(path) for path in tmp_path.iterdir()])
+        assert not session.sparkContext.statusTracker().getJobIdsForGroup(group)
+        assert lines.count() == 40
+    finally:
+        session.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
 def test_a_small_batch_is_one_file(spark, tmp_path):
     _with_many_partitions(spark, start_file_window_counts, tmp_path)
     assert len(list(tmp_path.glob("out/batch_id=0/*.parquet"))) == 1
